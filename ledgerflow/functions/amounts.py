@@ -21,7 +21,7 @@ def value_text(raw_text: Column) -> Column:
 
 def parse_amount(text: Column) -> Column:
     """A decimal(28,6) when the text is a plain number (sign, digits, fraction)."""
-    return F.when(text.rlike(NUMBER_PATTERN), F.try_cast(text, AMOUNT))
+    return F.when(text.rlike(NUMBER_PATTERN), text.try_cast(AMOUNT))
 
 
 def signed_amount(raw_text: Column, amount: Column) -> Column:

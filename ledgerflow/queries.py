@@ -11,7 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import analytics, catalog, checks, facts, filings
+from ledgerflow.operators import analytics, catalog, checks, documents, facts, filings, index_pages
+from ledgerflow.sources import pages
 from ledgerflow.sources.tables import FilingTables
 
 
@@ -261,3 +262,59 @@ def request_manifest(spark: SparkSession, root: str,
                      url_root: str = filings.DEFAULT_ROOT) -> DataFrame:
     """One filing-index request url per requested company and form."""
     return filings.request_manifest(FilingTables(spark, root).run_scope, url_root)
+
+
+# ---- landed documents --------------------------------------------------------
+
+def scan_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Landed documents, one row per url from its earliest fetch."""
+    return pages.scan_pages(FilingTables(spark, root).landed_pages)
+
+
+def refetched_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Urls landed more than once, and whether their content changed."""
+    return pages.refetched_pages(FilingTables(spark, root).landed_pages)
+
+
+def landed_page_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Size and freshness of the landed documents per kind."""
+    return pages.landed_page_inventory(FilingTables(spark, root).landed_pages)
+
+
+def parse_filing_index(spark: SparkSession, root: str) -> DataFrame:
+    """Filing rows parsed from every landed filing-index page."""
+    return index_pages.parse_filing_index(FilingTables(spark, root).landed_pages)
+
+
+def filing_rejects(spark: SparkSession, root: str) -> DataFrame:
+    """Index pages and rows the parse refuses, with a reason."""
+    return index_pages.filing_rejects(FilingTables(spark, root).landed_pages)
+
+
+def new_filings(spark: SparkSession, root: str) -> DataFrame:
+    """Valid listed filings that the stored filing list does not hold yet."""
+    t = FilingTables(spark, root)
+    return index_pages.new_filings(t.landed_pages, t.filing_list)
+
+
+def company_renames(spark: SparkSession, root: str) -> DataFrame:
+    """Companies whose stored name differs from their newest index page."""
+    t = FilingTables(spark, root)
+    return index_pages.company_renames(t.landed_pages, t.filing_list)
+
+
+def missing_documents(spark: SparkSession, root: str, start=filings.DEFAULT_START,
+                      end=filings.DEFAULT_END) -> DataFrame:
+    """Index pages and manifests the run needs that were never landed."""
+    t = FilingTables(spark, root)
+    return index_pages.missing_documents(t.run_scope, t.landed_pages, t.filing_list, start, end)
+
+
+def parse_report_manifest(spark: SparkSession, root: str) -> DataFrame:
+    """Report links listed in every landed report manifest."""
+    return documents.parse_report_manifest(FilingTables(spark, root).landed_pages)
+
+
+def extract_report_cells(spark: SparkSession, root: str) -> DataFrame:
+    """Positioned body cells of the first table of every landed report page."""
+    return documents.extract_report_cells(FilingTables(spark, root).landed_pages)
