@@ -11,9 +11,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import analytics, catalog, checks, documents, facts, filings, index_pages
+from ledgerflow.operators import (analytics, catalog, checks, documents, facts, filings,
+                                  index_pages, normalize)
+from ledgerflow.plans import ingest, normalize_job, repair
+from ledgerflow.plans.store import Warehouse
+from ledgerflow.session import new_run_dir
 from ledgerflow.sources import pages
-from ledgerflow.sources.tables import FilingTables
+from ledgerflow.sources.tables import FilingTables, table_path
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -318,3 +322,100 @@ def parse_report_manifest(spark: SparkSession, root: str) -> DataFrame:
 def extract_report_cells(spark: SparkSession, root: str) -> DataFrame:
     """Positioned body cells of the first table of every landed report page."""
     return documents.extract_report_cells(FilingTables(spark, root).landed_pages)
+
+
+# ---- normalization of raw statement cells -----------------------------------
+
+def dedupe_statement_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Raw statement rows that exactly repeat an earlier row of their table."""
+    return normalize.dedupe_statement_rows(FilingTables(spark, root).report_cells)
+
+
+def metric_names(spark: SparkSession, root: str) -> DataFrame:
+    """Metric name of every kept line item, unique within its table."""
+    return normalize.metric_names(FilingTables(spark, root).report_cells)
+
+
+def period_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Period label, end date and duration of every statement column."""
+    return normalize.period_dates(FilingTables(spark, root).report_cells)
+
+
+def period_axis(spark: SparkSession, root: str) -> DataFrame:
+    """Whether each raw table's periods are dates or names."""
+    return normalize.period_axis(FilingTables(spark, root).report_cells)
+
+
+def cell_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Every raw value cell read as text, unsigned, signed and integer amounts."""
+    return normalize.cell_amounts(FilingTables(spark, root).report_cells)
+
+
+def metric_types(spark: SparkSession, root: str) -> DataFrame:
+    """Value type of every metric of every raw table."""
+    cells = FilingTables(spark, root).report_cells
+    return normalize.metric_types(normalize.metric_names(cells), normalize.cell_amounts(cells))
+
+
+# ---- jobs that write -----------------------------------------------------------
+#
+# Each call runs the job in a fresh warehouse below the shared checkpoint
+# folder, seeded with the stored tables of ``root``, and returns what the job
+# stored or reported.
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, new_run_dir(spark, purpose))
+
+
+def ingest_filing_index(spark: SparkSession, root: str) -> DataFrame:
+    """Filing list after appending the new filings of the landed index pages."""
+    t = FilingTables(spark, root)
+    store = ingest.RawStore(spark, _warehouse(spark, "index"), root)
+    ingest.run_index_stage(store, t.landed_pages)
+    return store.filing_list.read()
+
+
+def ingest_report_links(spark: SparkSession, root: str) -> DataFrame:
+    """Report links after parsing the manifests of the selected new filings."""
+    t = FilingTables(spark, root)
+    store = ingest.RawStore(spark, _warehouse(spark, "links"), root)
+    ingest.run_index_stage(store, t.landed_pages)
+    ingest.run_manifest_stage(store, t.landed_pages, t.run_scope, ingest.RunOptions())
+    return store.report_links.read()
+
+
+def extract_raw_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Raw statement cells added by the extraction stage of a full raw build."""
+    t = FilingTables(spark, root)
+    store = ingest.RawStore(spark, _warehouse(spark, "extract"), root)
+    options = ingest.RunOptions()
+    ingest.run_index_stage(store, t.landed_pages)
+    ingest.run_manifest_stage(store, t.landed_pages, t.run_scope, options)
+    return ingest.run_extract_stage(store, t.landed_pages, t.run_scope, options)
+
+
+def ingest_run(spark: SparkSession, root: str) -> DataFrame:
+    """Row counts before and after one full raw build."""
+    t = FilingTables(spark, root)
+    return ingest.ingest(spark, _warehouse(spark, "ingest"), t.run_scope, t.landed_pages, root)
+
+
+def resume_ingest(spark: SparkSession, root: str) -> DataFrame:
+    """A raw build stopped after its manifest stage, then restarted to the end."""
+    t = FilingTables(spark, root)
+    warehouse = _warehouse(spark, "resume")
+    ingest.ingest(spark, warehouse, t.run_scope, t.landed_pages, root, stop_after="manifest")
+    return ingest.ingest(spark, warehouse, t.run_scope, t.landed_pages, root)
+
+
+def normalize_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Facts added by normalizing the raw tables the normalized layer lacks."""
+    t = FilingTables(spark, root)
+    return normalize_job.normalize_layer(spark, _warehouse(spark, "normalize"), t.report_cells,
+                                         t.filing_list, t.report_links,
+                                         seed_facts=table_path(root, "statement_facts"))
+
+
+def dedupe_statement_facts(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct fact rows with their copy counts, after rewriting the layer."""
+    return repair.repair_facts(spark, _warehouse(spark, "repair"), _facts(spark, root))
