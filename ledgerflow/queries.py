@@ -18,6 +18,7 @@ from ledgerflow.plans.store import Warehouse
 from ledgerflow.session import new_run_dir
 from ledgerflow.sources import pages
 from ledgerflow.sources.tables import FilingTables, table_path
+from ledgerflow.streaming import landing
 
 
 def _facts(spark: SparkSession, root: str) -> DataFrame:
@@ -419,3 +420,30 @@ def normalize_statements(spark: SparkSession, root: str) -> DataFrame:
 def dedupe_statement_facts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct fact rows with their copy counts, after rewriting the layer."""
     return repair.repair_facts(spark, _warehouse(spark, "repair"), _facts(spark, root))
+
+
+# ---- streaming ---------------------------------------------------------------------
+#
+# Each call streams ``landed_pages`` of ``root`` through the job until every
+# available file is processed, then returns the job's result table.
+
+def stream_fetch_windows(spark: SparkSession, root: str) -> DataFrame:
+    """Landing activity per UTC hour and kind, from the fetch stream."""
+    sink = new_run_dir(spark, "stream-windows")
+    landing.run_fetch_windows(spark, table_path(root, "landed_pages"), sink)
+    return landing.fetch_windows(spark, sink)
+
+
+def stream_filing_index(spark: SparkSession, root: str) -> DataFrame:
+    """Filing list kept current by parsing index pages as they land."""
+    sink = new_run_dir(spark, "stream-index")
+    stored = FilingTables(spark, root).filing_list
+    landing.run_filing_index(spark, table_path(root, "landed_pages"), stored, sink)
+    return landing.filing_index(spark, stored, sink)
+
+
+def stream_report_extraction(spark: SparkSession, root: str) -> DataFrame:
+    """Report cells extracted from report pages as they land."""
+    sink = new_run_dir(spark, "stream-reports")
+    landing.run_report_extraction(spark, table_path(root, "landed_pages"), sink)
+    return landing.report_extraction(spark, sink)
