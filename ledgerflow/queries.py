@@ -11,8 +11,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledgerflow.operators import (analytics, catalog, checks, documents, facts, filings,
-                                  index_pages, normalize)
+from ledgerflow.operators import (aliases, analytics, catalog, checks, documents, facts,
+                                  filings, index_pages, normalize, scaling)
 from ledgerflow.plans import ingest, normalize_job, repair
 from ledgerflow.plans.store import Warehouse
 from ledgerflow.session import new_run_dir
@@ -447,3 +447,16 @@ def stream_report_extraction(spark: SparkSession, root: str) -> DataFrame:
     sink = new_run_dir(spark, "stream-reports")
     landing.run_report_extraction(spark, table_path(root, "landed_pages"), sink)
     return landing.report_extraction(spark, sink)
+
+
+# ---- metric names and units ----------------------------------------------------------
+
+def metric_alias_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """Metric names grouped when filings report the same amount under them."""
+    return aliases.metric_alias_clusters(_facts(spark, root))
+
+
+def scaled_amounts(spark: SparkSession, root: str) -> DataFrame:
+    """Statement amounts rescaled to single units by the title's unit line."""
+    t = FilingTables(spark, root)
+    return scaling.scaled_amounts(t.report_cells, t.statement_facts)
