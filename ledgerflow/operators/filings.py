@@ -20,8 +20,12 @@ DEFAULT_START = dt.date(2020, 1, 1)
 DEFAULT_END = dt.date(2022, 1, 1)
 DEFAULT_TOP_K = 10
 
-# Largest number of distinct forms broadcast when the scope product is built.
-MAX_BROADCAST_FORMS = 10_000
+# Largest number of distinct forms written into the plan as a literal list when
+# the scope product is built; real form vocabularies hold a few dozen codes.
+MAX_LITERAL_FORMS = 1_000
+# Buckets a larger form list is spread over, so the product is built by an
+# equi-join across that many tasks instead of a cartesian product.
+FORM_BUCKETS = 64
 
 
 def scope_ciks(scope: DataFrame) -> DataFrame:
@@ -42,24 +46,35 @@ def in_scope(df: DataFrame, scope: DataFrame, cik: str = "cik",
     return df.join(ciks, cik, "left_semi").join(forms, form, "left_semi")
 
 
-def request_manifest(scope: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
-    """One filing-index request url per requested company and form.
+def scope_pairs(scope: DataFrame) -> DataFrame:
+    """Every distinct requested company with every distinct requested form.
 
-    The output is the product of the distinct companies and forms by
-    definition; the form list is broadcast only after its size is checked.
+    The form list is small by nature: up to ``MAX_LITERAL_FORMS`` forms it is
+    read once (its size checked first) and each company row explodes a literal
+    array, a narrow step with no join. A larger list is hashed into
+    ``FORM_BUCKETS`` buckets and every company is repeated once per bucket, so
+    an equi-join on the bucket yields the same pairs spread over many tasks.
     """
     ciks = scope_ciks(scope)
     forms = scope_forms(scope)
-    n_forms = forms.count()
-    if n_forms <= MAX_BROADCAST_FORMS:
-        forms = F.broadcast(forms)
-    pairs = ciks.crossJoin(forms)
+    if forms.count() <= MAX_LITERAL_FORMS:
+        listed = sorted(r["form"] for r in forms.collect())
+        literal = F.array(*[F.lit(f) for f in listed]).cast("array<string>")
+        return ciks.select("cik", F.explode(literal).alias("form"))
+    keyed_forms = forms.withColumn("bucket", F.pmod(F.xxhash64("form"), F.lit(FORM_BUCKETS)))
+    keyed_ciks = ciks.withColumn(
+        "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(FORM_BUCKETS - 1).cast("bigint"))))
+    return keyed_ciks.join(keyed_forms, "bucket").select("cik", "form")
+
+
+def request_manifest(scope: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:
+    """One filing-index request url per requested company and form."""
     url = F.concat(
         F.lit(root.rstrip("/") + "/cgi-bin/browse-filings?action=getcompany&CIK="),
         F.lpad(F.col("cik").cast("string"), 10, "0"),
         F.lit("&type="), F.replace(F.col("form"), F.lit("/"), F.lit("%2F")),
         F.lit("&dateb=&owner=exclude&start=0&output=&count=100"))
-    return pairs.select("cik", "form", url.alias("url"))
+    return scope_pairs(scope).select("cik", "form", url.alias("url"))
 
 
 def in_date_range(df: DataFrame, start: dt.date, end: dt.date,
