@@ -84,14 +84,36 @@ def statement_coverage(cells: DataFrame, facts: DataFrame) -> DataFrame:
                          "has_cash_flows", "has_balance", layer.alias("layer"))
 
 
+def _name_fragments(tables: DataFrame) -> DataFrame:
+    """Every substring of a lower-cased table name that ends with ``_<filing>``.
+
+    A report's link pattern (short name, ``_``, filing number) can only occur
+    in a table name as such a substring, so matching patterns becomes an
+    equi-join on the fragment. A name of length L yields at most L fragments
+    per occurrence of its filing number, so the work grows with the number of
+    tables, never with the number of links a filing has.
+    """
+    lower = F.lower(F.col("table_name"))
+    tail = F.concat(F.lit("_"), F.col("filing_number").cast("string"))
+    ends = (tables
+            .withColumn("i", F.explode(F.sequence(F.lit(1), F.greatest(F.length(lower), F.lit(1)))))
+            .where(F.substring(lower, F.col("i"), F.length(tail)) == tail)
+            .withColumn("stop", F.col("i") + F.length(tail)))
+    starts = ends.withColumn("s", F.explode(F.sequence(F.lit(1), F.col("i"))))
+    return starts.select(
+        "table_name", "filing_number",
+        F.expr("substring(lower(table_name), s, stop - s)").alias("fragment"))
+
+
 def reference_table(cells: DataFrame, filings: DataFrame, links: DataFrame) -> DataFrame:
     """One row per raw table naming its company, filing and report link.
 
     The link is the filing's report whose derived table name equals the
     table's name; failing that, the first report whose short name (spaces as
     ``_``) followed by ``_`` and the filing number occurs in the table name,
-    ignoring case. Candidate links are joined on the filing number, so the
-    pattern test only ever compares a table with its own filing's reports.
+    ignoring case. Both matches are equi-joins (on the derived name, and on
+    the name fragments of ``_name_fragments``), so no table is ever paired
+    with all the reports of its filing.
     """
     tables = cells.select("table_name", "filing_number").distinct()
     stored = filings.select("filing_number", "company_name", "filing_date", "cik", "filing_type")
@@ -103,18 +125,19 @@ def reference_table(cells: DataFrame, filings: DataFrame, links: DataFrame) -> D
                                           F.col("table_name").alias("link_table")),
                              ["filing_number", "report_pos"], "inner")
                   .select("filing_number", "report_pos", "short_name", "report_url", "link_table"))
-    pattern = F.concat(F.replace(F.col("short_name"), F.lit(" "), F.lit("_")), F.lit("_"),
-                       F.col("filing_number").cast("string"))
-    matched = (tables.join(candidates, "filing_number", "inner")
-               .withColumn("exact", F.coalesce(F.col("link_table") == F.col("table_name"),
-                                               F.lit(False)))
-               .withColumn("contains", F.coalesce(
-                   F.instr(F.lower(F.col("table_name")), F.lower(pattern)) > 0, F.lit(False)))
-               .where(F.col("exact") | F.col("contains")))
-    best = (matched.groupBy("table_name")
+    exact = (tables.join(candidates.withColumnRenamed("link_table", "table_name"),
+                         ["filing_number", "table_name"], "inner")
+             .select("table_name", "report_pos", "short_name", "report_url",
+                     F.lit(False).alias("not_exact")))
+    pattern = F.lower(F.concat(F.replace(F.col("short_name"), F.lit(" "), F.lit("_")), F.lit("_"),
+                               F.col("filing_number").cast("string")))
+    keyed = candidates.withColumn("fragment", pattern).where(F.col("fragment").isNotNull())
+    contained = (_name_fragments(tables).join(keyed, ["filing_number", "fragment"], "inner")
+                 .select("table_name", "report_pos", "short_name", "report_url",
+                         F.lit(True).alias("not_exact")))
+    best = (exact.unionByName(contained).groupBy("table_name")
             .agg(F.min_by(F.struct("short_name", "report_url"),
-                          F.struct((~F.col("exact")).alias("not_exact"), F.col("report_pos")))
-                 .alias("link"))
+                          F.struct("not_exact", "report_pos")).alias("link"))
             .select("table_name", "link.short_name", "link.report_url"))
     return (with_filing.join(best, "table_name", "left")
             .select("table_name", "short_name", "company_name", "filing_number", "filing_date",
