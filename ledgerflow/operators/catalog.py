@@ -11,8 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerflow.functions.text import BALANCE, CASH_FLOWS, INCOME, statement_kind
-from ledgerflow.operators.filings import statement_table_names
+from ledgerflow.functions.text import BALANCE, CASH_FLOWS, INCOME, statement_kind, statement_table_name
 
 
 def list_tables(cells: DataFrame, facts: DataFrame) -> DataFrame:
@@ -118,13 +117,12 @@ def reference_table(cells: DataFrame, filings: DataFrame, links: DataFrame) -> D
     tables = cells.select("table_name", "filing_number").distinct()
     stored = filings.select("filing_number", "company_name", "filing_date", "cik", "filing_type")
     with_filing = tables.join(stored, "filing_number", "inner")
-    named = statement_table_names(
-        links.join(filings.select("filing_number", "filing_type", "filing_date"),
-                   "filing_number", "inner"))
-    candidates = (links.join(named.select("filing_number", "report_pos",
-                                          F.col("table_name").alias("link_table")),
-                             ["filing_number", "report_pos"], "inner")
-                  .select("filing_number", "report_pos", "short_name", "report_url", "link_table"))
+    reports = links.join(filings.select("filing_number", "filing_type", "filing_date"),
+                         "filing_number", "inner")
+    candidates = reports.select(
+        "filing_number", "report_pos", "short_name", "report_url",
+        statement_table_name(F.col("filing_type"), F.col("filing_date"), F.col("short_name"),
+                             F.col("filing_number")).alias("link_table"))
     exact = (tables.join(candidates.withColumnRenamed("link_table", "table_name"),
                          ["filing_number", "table_name"], "inner")
              .select("table_name", "report_pos", "short_name", "report_url",
