@@ -157,3 +157,15 @@ def test_company_span_missing_rejects_rows(spark):
     reasons = sorted(r.reason for r in index_pages.filing_rejects(pages).collect())
     assert reasons == ["missing_field", "missing_field", "unlinked_row", "unlinked_row"]
     assert index_pages.valid_index_rows(pages).count() == 0
+
+
+def test_one_pass_page_parse_gives_cells_and_status(spark):
+    docs = spark.createDataFrame(
+        [("a.htm", REPORT), ("b.htm", "<html><p>no table here</p></html>"), ("c.htm", None),
+         ("d.htm", "<table></table>")], "url string, content string")
+    parsed = documents.parse_report_pages(docs)
+    cells = documents.cells_of_parsed(parsed)
+    assert sorted(cells.collect()) == sorted(documents.cells_of_documents(docs).collect())
+    status = documents.status_of_parsed(parsed)
+    assert sorted(status.collect()) == sorted(documents.table_status(docs).collect())
+    assert status.count() == 4
