@@ -59,8 +59,9 @@ def normalize_layer(spark: SparkSession, warehouse: Warehouse, cells: DataFrame,
     store = NormalizedStore(spark, warehouse, seed_facts)
     todo = normalize.new_tables_only(cells, store.facts.read())
     new_facts = normalize.normalize_cells(todo)
-    written = store.facts.append(new_facts.withColumn("filing_year", F.year("filing_date")),
-                                 key=["table_name"])
+    # ``todo`` already excludes every stored table, so the append needs no
+    # second anti-join against the facts; a failed write commits nothing.
+    written = store.facts.append(new_facts.withColumn("filing_year", F.year("filing_date")))
     store.failures.append(failed_tables(todo, written), key=["table_name"])
     store.filing_list.overwrite(filings_df)
     store.report_links.overwrite(links)
