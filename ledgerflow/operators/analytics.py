@@ -29,6 +29,13 @@ INCOME_FLOW_METRICS = ["revenue", "operating_income", "net_income",
 CASH_FLOW_METRICS = ["depreciation_amortization_and_other",
                      "additions_to_property_and_equipment"]
 
+# Income lines that are per-share amounts or weighted-average share counts
+# (the second "basic"/"diluted" rows sit under the share-count heading). They
+# do not add up over periods, so their quarters are never derived by
+# subtraction.
+NON_ADDITIVE_INCOME = ["earnings_per_share", "basic", "diluted",
+                       "weighted_average_shares_outstanding", "basic.1", "diluted.1"]
+
 BALANCE_ITEMS = ["total_current_assets", "total_current_liabilities",
                  "total_cash_cash_equivalents_and_short_term_investments",
                  "current_portion_of_long_term_debt"]
@@ -258,6 +265,42 @@ def discrete_quarters(facts: DataFrame) -> DataFrame:
                     amount(F.col("annual_value") - F.col("nine_month_value")).alias("q4_value")))
 
 
+def quarterly_history(facts: DataFrame) -> DataFrame:
+    """One discrete three-month value per company, income metric and quarter end.
+
+    A reported three-month value is used as is. Otherwise the quarter is the
+    difference of two cumulative values of the same fiscal year: a 6-, 9- or
+    12-month value minus the value three months shorter that ends three
+    calendar months earlier (so the fourth quarter is annual minus nine
+    months). The derivation is one equi-join on (company, metric, earlier
+    end, shorter duration); the choice between candidates is one aggregate
+    keyed by quarter, preferring a reported value, then the derivation from
+    the shortest cumulative period. Per-share and share-count lines are not
+    additive and keep only their reported quarters.
+    """
+    latest = latest_value_per_period(facts).where(F.col("statement") == INCOME)
+    reported = latest.where(F.col("duration_months") == 3).select(
+        "cik", "metric", "date", F.col("value").alias("quarter_value"),
+        F.lit(0).alias("priority"))
+    cumulative = latest.where(F.col("duration_months").isin(6, 9, 12)
+                              & ~F.col("metric").isin(NON_ADDITIVE_INCOME)).select(
+        "cik", "metric", "date", "value", "duration_months",
+        F.last_day(F.add_months("date", -3)).alias("prior_end"),
+        (F.col("duration_months") - 3).alias("prior_months"))
+    prior = latest.where(F.col("duration_months").isin(3, 6, 9)).select(
+        "cik", "metric", F.col("date").alias("prior_end"),
+        F.col("duration_months").alias("prior_months"), F.col("value").alias("prior_value"))
+    derived = (cumulative.join(prior, ["cik", "metric", "prior_end", "prior_months"], "inner")
+               .select("cik", "metric", "date",
+                       amount(F.col("value") - F.col("prior_value")).alias("quarter_value"),
+                       F.col("duration_months").alias("priority")))
+    source = F.when(F.col("priority") == 0, F.lit("reported")).otherwise(F.lit("derived"))
+    return (reported.unionByName(derived).groupBy("cik", "metric", "date")
+            .agg(F.min_by("quarter_value", "priority").alias("quarter_value"),
+                 F.min("priority").alias("priority"))
+            .select("cik", "metric", "date", "quarter_value", source.alias("source")))
+
+
 def revenue_growth(history: DataFrame) -> DataFrame:
     """Year-over-year revenue growth from an income history."""
     by_date = Window.partitionBy("cik").orderBy("date")

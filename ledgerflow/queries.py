@@ -139,6 +139,11 @@ def discrete_quarters(spark: SparkSession, root: str) -> DataFrame:
     return analytics.discrete_quarters(_facts(spark, root))
 
 
+def quarterly_history(spark: SparkSession, root: str) -> DataFrame:
+    """Discrete quarter values of every income metric, reported or derived."""
+    return analytics.quarterly_history(_facts(spark, root))
+
+
 def revenue_growth(spark: SparkSession, root: str) -> DataFrame:
     """Year-over-year revenue growth from the income history."""
     return analytics.revenue_growth(analytics.income_history(_facts(spark, root)))

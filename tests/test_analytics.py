@@ -94,3 +94,30 @@ def test_previous_balance_date(spark):
     assert [(r.date, r.value, r.previous_date, r.previous_value) for r in rows] == [
         (dt.date(2020, 6, 30), D("700"), None, None),
         (dt.date(2021, 6, 30), D("800"), dt.date(2020, 6, 30), D("700"))]
+
+
+def test_quarterly_history_reports_or_derives_each_quarter(spark):
+    inc = "INCOME STATEMENTS"
+    q1, q2, q3, fy = (dt.date(2020, 9, 30), dt.date(2020, 12, 31), dt.date(2021, 3, 31),
+                      dt.date(2021, 6, 30))
+    rows = [
+        fact(7, 10, dt.date(2020, 11, 1), inc, 1, q1, 3, "revenue", "100"),
+        fact(7, 10, dt.date(2020, 11, 1), inc, 1, q1, 3, "basic", "0.5", 1),
+        fact(7, 11, dt.date(2021, 2, 1), inc, 1, q2, 3, "revenue", "120"),
+        fact(7, 11, dt.date(2021, 2, 1), inc, 2, q2, 6, "revenue", "220"),
+        fact(7, 12, dt.date(2021, 5, 1), inc, 1, q3, 9, "revenue", "350"),
+        fact(7, 12, dt.date(2021, 5, 1), inc, 1, q3, 9, "basic", "1.7", 1),
+        fact(7, 13, dt.date(2021, 8, 1), inc, 1, fy, 12, "revenue", "500"),
+        fact(7, 13, dt.date(2021, 8, 1), inc, 1, fy, 12, "basic", "2.4", 1),
+        # A prior year with no nine-month value yields no quarter.
+        fact(7, 13, dt.date(2021, 8, 1), inc, 2, dt.date(2020, 6, 30), 12, "revenue", "450"),
+    ]
+    rows += rows[:2]  # exact copies must not change anything
+    got = analytics.quarterly_history(spark.createDataFrame(rows, STATEMENT_FACTS))
+    assert sorted((r.metric, r.date, r.quarter_value, r.source) for r in got.collect()) == [
+        ("basic", q1, D("0.5"), "reported"),
+        ("revenue", q1, D("100"), "reported"),
+        ("revenue", q2, D("120"), "reported"),
+        ("revenue", q3, D("130"), "derived"),
+        ("revenue", fy, D("150"), "derived"),
+    ]
