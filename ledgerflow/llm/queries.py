@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerflow.llm import mixing, quality, secrets, sharding
+from ledgerflow.llm import bpe, mixing, ngram_join as ngrams, quality, secrets, sharding
 from ledgerflow.llm.text import whole_text, word_count
 
 SHARDS = 16
@@ -56,3 +56,22 @@ def scan_secrets(spark: SparkSession, root: str) -> DataFrame:
         "doc_id", count("assign").alias("n_assign"), count("access").alias("n_access"),
         count("hex").alias("n_hex"), F.sha2(secrets.describe(base), 256).alias("base_sha256"),
         secrets.describe(F.col("secrets")).alias("spans"))
+
+
+def ngram_join(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of documents that share 85 % of their four-word shingles."""
+    return ngrams.link_documents(_table(spark, root, "documents"), size=4, percent=85)
+
+
+def encode_bpe(spark: SparkSession, root: str) -> DataFrame:
+    """Token counts of each document, and digests of its ids and of the text they decode to."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    return token_digests(bpe.encode_documents(docs, bpe.read_vocabulary()))
+
+
+def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
+    """Counts and digests of encoded documents, with further columns of theirs."""
+    return encoded.select(
+        "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"), *more)
