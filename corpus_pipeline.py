@@ -16,7 +16,7 @@ from ledgerflow.llm.text import word_count
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
     """Drop documents that the quality rules reject."""
-    return quality.judge_documents(docs).where("kept").select(docs.columns)
+    return quality.keep_documents(docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

@@ -123,3 +123,16 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, min_share: float =
             F.arrays_zip(F.split("text", "\n", -1).alias("text"), F.col("_line_keys").alias("key")),
             lambda l: ~is_common(l["key"])), lambda l: l["text"]), "\n"))
         .drop("_line_keys", "_doc", "_hit_doc", "_common"))
+
+
+def keep_documents(docs: DataFrame) -> DataFrame:
+    """The documents that the rules keep, unchanged.
+
+    The verdicts are written first: a filter on them would otherwise be
+    worked out from the text once more for every word.
+    """
+    key = F.xxhash64("doc_id", "text")
+    verdicts = stored(judge_documents(docs.select("doc_id", "text", "source")).select(
+        F.xxhash64("doc_id", "text").alias("_doc"), "kept"), "quality-verdicts")
+    rejected = stored(verdicts.where("not kept").select("_doc").distinct(), "rejected-documents")
+    return docs.join(rejected, key == F.col("_doc"), "left_anti")
