@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerflow.llm import bpe, mixing, ngram_join as ngrams, quality, secrets, sharding
+from ledgerflow.llm import (bpe, mixing, neighbours, ngram_join as ngrams, passages, quality, secrets,
+                             sharding, toxicity)
 from ledgerflow.llm.text import whole_text, word_count
 
 SHARDS = 16
@@ -75,3 +76,23 @@ def token_digests(encoded: DataFrame, *more: str) -> DataFrame:
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"), *more)
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of 50 words or more that two documents share, word for word or nearly so."""
+    return passages.repeated_passages(_table(spark, root, "documents").select("doc_id", "text"))
+
+
+def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """A toxicity score for each document; labels of a fifth of them are held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    labels = _table(spark, root, "labels").where(~held_out)
+    model = toxicity.learn_toxicity(docs, labels)
+    return toxicity.score_toxicity(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """Groups of embeddings with the same label and a cosine of 0.98 or more."""
+    return neighbours.near_vectors(_table(spark, root, "embeddings"))
