@@ -89,12 +89,15 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
     sources = source_targets(
         blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_repeats)
 
-    starts = _join_source(_join_source(starts, classes, "_class"), sources)
-    inside = Window.partitionBy("source", "_class", "_salt").orderBy("size", "doc_id", F.xxhash64(*kept))
+    # a block goes by one number, so the join and the window below share a shuffle
+    block = F.xxhash64("source", "_class", "_salt").alias("_block")
+    starts = _join_source(_join_source(starts, classes, "_class"), sources).select(
+        block, "class_start", "salt_start", "source_size", "target")
+    inside = Window.partitionBy("_block").orderBy("size", "doc_id", F.xxhash64(*kept))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = uniform(F.lit(seed), F.col("source"))
     return (
-        _join_source(sized, starts, "_class", "_salt")
+        sized.withColumn("_block", block).join(starts, "_block")
         .withColumn("_place", F.col("class_start") + F.col("salt_start") + F.row_number().over(inside))
         .withColumn("copies", F.floor(rate * F.col("_place") + offset)
                     - F.floor(rate * (F.col("_place") - 1) + offset))

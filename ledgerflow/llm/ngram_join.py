@@ -16,7 +16,7 @@ grows fourfold each round, so every pair is either compared or connected.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -24,13 +24,15 @@ from pyspark.sql import Column, DataFrame, functions as F
 
 from ledgerflow.llm.components import connected_components
 from ledgerflow.llm.shingles import chunks, mix, shingle_hashes, word_hashes
-from ledgerflow.llm.storage import stored
+from ledgerflow.llm.storage import discard, stored
 from ledgerflow.llm.text import whole_text
 
 #: Shingles with a hash in this part of all hashes come first and are counted; it is
 #: somewhat more than a prefix.
 COUNTED_SHARE = 0.22
 FIRST_PIVOTS = 8
+#: Hashes are counted in so many classes; the counts of two sets bound what they can share.
+SKETCH = 512
 
 
 def _sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -122,33 +124,56 @@ def shared_lists(prefixed: DataFrame) -> DataFrame:
 
 
 def _full_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
-    """(set_id, hashes) of the documents whose ids are wanted."""
+    """(set_id, hashes, sketch) of the documents whose ids are wanted.
+
+    A sketch counts a set's hashes by class, or is empty if a count is too large for a byte.
+    """
+
+    def sketch(hashes: np.ndarray) -> bytes:
+        counts = np.bincount((hashes % np.uint64(SKETCH)).astype(np.int64), minlength=SKETCH)
+        return counts.astype(np.uint8).tobytes() if counts.max() < 256 else b""
 
     def full(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             parts = list(_sets(batch.column("text"), size))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(map(_set_id, parts), pa.int64()), _arrays(parts)], ["set_id", "hashes"])
+                [pa.array(map(_set_id, parts), pa.int64()), _arrays(parts), pa.array(map(sketch, parts), pa.binary())],
+                ["set_id", "hashes", "sketch"])
 
     return (docs.join(wanted, "doc_id", "left_semi").select(whole_text(F.col("text")).alias("text"))
-            .mapInArrow(full, "set_id long, hashes array<long>").dropDuplicates(["set_id"]))
+            .mapInArrow(full, "set_id long, hashes array<long>, sketch binary").dropDuplicates(["set_id"]))
+
+
+def _hashes_agree(left: pa.Array, right: pa.Array, percent: int) -> list[bool]:
+    """Whether sets given whole are similar."""
+    same = []
+    for x, y in zip(left, right):
+        x, y = x.values.to_numpy(), y.values.to_numpy()
+        both = len(np.intersect1d(x, y, assume_unique=True))
+        same.append(100 * both >= percent * (len(x) + len(y) - both))
+    return same
+
+
+def _sketches_agree(left: pa.Array, right: pa.Array, percent: int) -> list[bool]:
+    """Whether sets given by their sketches can be similar."""
+    maybe = []
+    for x, y in zip(left.to_pylist(), right.to_pylist()):
+        x, y = np.frombuffer(x, np.uint8), np.frombuffer(y, np.uint8)
+        both = int(np.minimum(x, y).sum()) if len(x) == len(y) == SKETCH else 0
+        maybe.append(not len(x) or not len(y) or 100 * both >= percent * (int(x.sum()) + int(y.sum()) - both))
+    return maybe
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of sets with at least the given similarity."""
+def _agreeing(pairs: DataFrame, sets: DataFrame, column: str, agree: Callable, percent: int) -> DataFrame:
+    """The pairs (a, b) of sets that agree by what the column says of them."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            left, right = batch.column("left"), batch.column("right")
-            same = []
-            for i in range(batch.num_rows):
-                x, y = left[i].values.to_numpy(), right[i].values.to_numpy()
-                both = len(np.intersect1d(x, y, assume_unique=True))
-                same.append(100 * both >= percent * (len(x) + len(y) - both))
+            same = agree(batch.column("left"), batch.column("right"), percent)
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
-    left = sets.select(F.col("set_id").alias("a"), F.col("hashes").alias("left"))
-    right = sets.select(F.col("set_id").alias("b"), F.col("hashes").alias("right"))
+    left = sets.select(F.col("set_id").alias("a"), F.col(column).alias("left"))
+    right = sets.select(F.col("set_id").alias("b"), F.col(column).alias("right"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
 
 
@@ -166,33 +191,39 @@ def _can_reach(n: Column, own: Column, other_own: Column, percent: int) -> Colum
 
 def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> DataFrame | None:
     """(node, component) for the sets that are similar to another set."""
-    lists = stored(shared_lists(stored(prefixes(heads, percent), "prefixes")), "shared-lists")
+    spark, made = docs.sparkSession, []
+    lists = stored(shared_lists(stored(prefixes(heads, percent), "prefixes", made)), "shared-lists", made)
     listed = lists.select("set_id").distinct()
     wanted = stored(heads.join(listed, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
-                    "listed-documents")
-    sets = stored(_full_sets(docs, wanted, size), "listed-sets")
+                    "listed-documents", made)
+    sets = stored(_full_sets(docs, wanted, size), "listed-sets", made)
     lists = (lists.join(_unshared(sets), "set_id", "left")
              .withColumns({"own": F.coalesce("own", F.lit(0)), "component": F.col("set_id")})
              .where(_can_reach(F.col("n"), F.col("own"), F.lit(0), percent)))
+    lists = lists.join(lists.groupBy("set_id").agg(F.collect_list("list").alias("lists")), "set_id")
     components = None
     pivots = FIRST_PIVOTS
     while True:
         open_lists = (lists.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("list"))
-        lists = stored(lists.join(open_lists, "list"), "open-lists")
+        lists = stored(lists.join(open_lists, "list"), "open-lists", made)
         if lists.isEmpty():
+            discard(spark, made)
             return components
         chosen = (lists.groupBy("list", F.pmod(F.xxhash64("set_id"), F.lit(pivots)).alias("seat"))
-                  .agg(F.min(F.struct(F.xxhash64("set_id", F.lit(1)).alias("turn"), "set_id", "n", "own", "component")).alias("p"))
+                  .agg(F.min(F.struct(F.xxhash64("set_id", F.lit(1)).alias("turn"), "set_id", "n", "own", "component", "lists")).alias("p"))
                   .select("list", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"),
-                          F.col("p.own").alias("pivot_own"), F.col("p.component").alias("pivot_component")))
-        chosen = stored(chosen, "pivots")
+                          F.col("p.own").alias("pivot_own"), F.col("p.lists").alias("pivot_lists"), F.col("p.component").alias("pivot_component")))
+        chosen = stored(chosen, "pivots", made)
         close = ((F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent)
                  & _can_reach(F.col("n"), F.col("own"), F.col("pivot_own"), percent)
                  & _can_reach(F.col("pivot_n"), F.col("pivot_own"), F.col("own"), percent))
-        pairs = (lists.join(chosen, "list").where((F.col("component") != F.col("pivot_component")) & close)
+        # sets that meet in several lists are left to the first of these
+        here = F.array_min(F.array_intersect("lists", "pivot_lists")) == F.col("list")
+        pairs = (lists.join(chosen, "list").where((F.col("component") != F.col("pivot_component")) & close & here)
                  .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct())
-        found = stored(_similar(pairs, sets, percent), "similar-sets")
+        pairs = stored(_agreeing(pairs, sets, "sketch", _sketches_agree, percent), "likely-pairs", made)
+        found = stored(_agreeing(pairs, sets, "hashes", _hashes_agree, percent), "similar-sets", made)
         lists = lists.join(chosen.select("list", F.col("pivot").alias("set_id")), ["list", "set_id"], "left_anti")
         pivots *= 4
         if found.isEmpty():
@@ -201,7 +232,7 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
             found = found.union(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(found)
         lists = (lists.join(components.withColumnRenamed("component", "joined"), F.col("set_id") == F.col("node"), "left")
-                 .select("list", "set_id", "n", "own", F.coalesce("joined", "component").alias("component")))
+                 .select("list", "set_id", "n", "own", "lists", F.coalesce("joined", "component").alias("component")))
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:

@@ -16,6 +16,10 @@ from ledgerflow.llm.text import WORD, whole_text, words
 SYMBOLS = r"[#*$%&|<>]"
 
 
+def _has_words(line: Column) -> Column:
+    return F.trim(line, F.lit(" \t\n\x0b\f\r")) != ""
+
+
 def _array_sum(numbers: Column) -> Column:
     return F.aggregate(numbers, F.lit(0).cast("long"), lambda total, n: total + n)
 
@@ -28,7 +32,7 @@ def text_features(docs: DataFrame) -> DataFrame:
     with their places, equal windows stand side by side.
     """
     word = F.col("_words")
-    lines = F.filter(F.split(whole_text(F.col("text")), "\n", -1), lambda l: l.rlike(WORD))
+    lines = F.filter(F.split(whole_text(F.col("text")), "\n", -1), _has_words)
     window_hash = lambda i: F.xxhash64(F.get(word, i), F.get(word, i + 1), F.get(word, i + 2))
     pair = lambda j: F.get(F.col("_sorted"), j)["hash"]
     out = (
@@ -57,15 +61,10 @@ def text_features(docs: DataFrame) -> DataFrame:
             .drop("_words", "_lines", "_windows", "_sorted", "_repeats"))
 
 
-def _line_keys(text: Column) -> Column:
-    """(hash of the normalised line, its words) for each line of a text in order.
-
-    Case, digits and runs of white space make no difference between lines.
-    """
-    normalised = lambda line: F.regexp_replace(F.regexp_replace(
-        F.lower(F.trim(line)), r"[0-9]+", "0"), r"[\x20\x09-\x0D]+", " ")
-    return F.transform(F.split(whole_text(text), "\n", -1), lambda line: F.struct(
-        F.xxhash64(normalised(line)).alias("line"), F.regexp_count(line, F.lit(WORD)).alias("words")))
+def _line_hashes(text: Column) -> Column:
+    """A hash for each line of a text in order; letter case and blanks around it make no difference."""
+    return F.transform(F.split(whole_text(text), "\n", -1), lambda line: F.when(
+        _has_words(line), F.xxhash64(F.lower(F.trim(line)))))
 
 
 def common_lines(lines: DataFrame, hosts: DataFrame, min_documents: int, min_share: float) -> DataFrame:
@@ -95,14 +94,13 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, min_share: float =
     ``min_share`` of their host. ``clean_text`` is the text without those
     lines. A missing or empty text has no words and is rejected.
     """
-    keyed = docs.withColumns({"_line_keys": _line_keys(F.col("text")),
-                              "_doc": F.xxhash64("doc_id", "text")})
-    hashes = F.array_sort(F.array_distinct(F.transform(
-        F.filter("_line_keys", lambda l: l["words"] > 0), lambda l: l["line"])))
+    keyed = docs.withColumns({
+        "_doc": F.xxhash64("doc_id", "text"),
+        "_hashes": _line_hashes(F.col("text")),
+        "_sizes": F.transform(F.split(whole_text(F.col("text")), "\n", -1), lambda l: F.regexp_count(l, F.lit(WORD)))})
     per_line = (
         docs.select(F.col("source").alias("host"), F.xxhash64("doc_id", "text").alias("_doc"),
-                    _line_keys(F.col("text")).alias("_line_keys"))
-        .select("host", "_doc", hashes.alias("_hashes"))
+                    F.sort_array(F.array_distinct(F.array_compact(_line_hashes(F.col("text"))))).alias("_hashes"))
         .select("host", "_doc", F.explode("_hashes").alias("line"),
                 F.get("_hashes", F.lit(0)).alias("_first"), F.get("_hashes", F.lit(1)).alias("_second"))
         .select("host", "_doc", "line", F.when(F.col("line") == F.col("_first"), F.col("_second"))
@@ -112,17 +110,17 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, min_share: float =
         {"host": "_host", "line": "_line"})
     hits = (per_line.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")))
             .groupBy(F.col("_doc").alias("_hit_doc")).agg(F.collect_set("line").alias("_common")))
-    is_common = lambda l: F.coalesce(F.array_contains("_common", l["line"]), F.lit(False))
+    lines = F.arrays_zip(F.split(whole_text(F.col("text")), "\n", -1).alias("text"), F.col("_hashes").alias("hash"))
+    is_common = lambda hash_: F.coalesce(F.array_contains("_common", hash_), F.lit(False))
     return (
         text_features(keyed).join(hits, F.col("_doc") == F.col("_hit_doc"), "left")
-        .withColumn("n_common_words", _array_sum(F.transform(
-            F.filter("_line_keys", is_common), lambda l: l["words"])))
+        .withColumn("n_common_words", F.when(F.col("_common").isNull(), F.lit(0)).otherwise(_array_sum(F.zip_with(
+            "_hashes", "_sizes", lambda h, n: F.when(is_common(h), n).otherwise(0)))))
         .withColumn("kept", ~F.col("base_failed")
                     & (F.col("n_common_words") <= F.lit(max_removed) * F.col("n_words")))
-        .withColumn("clean_text", F.array_join(F.transform(F.filter(
-            F.arrays_zip(F.split("text", "\n", -1).alias("text"), F.col("_line_keys").alias("key")),
-            lambda l: ~is_common(l["key"])), lambda l: l["text"]), "\n"))
-        .drop("_line_keys", "_doc", "_hit_doc", "_common"))
+        .withColumn("clean_text", F.when(F.col("_common").isNull(), F.col("text")).otherwise(F.array_join(F.transform(
+            F.filter(lines, lambda l: ~is_common(l["hash"])), lambda l: l["text"]), "\n")))
+        .drop("_doc", "_hashes", "_sizes", "_hit_doc", "_common"))
 
 
 def keep_documents(docs: DataFrame) -> DataFrame:
@@ -132,7 +130,7 @@ def keep_documents(docs: DataFrame) -> DataFrame:
     worked out from the text once more for every word.
     """
     key = F.xxhash64("doc_id", "text")
-    verdicts = stored(judge_documents(docs.select("doc_id", "text", "source")).select(
-        F.xxhash64("doc_id", "text").alias("_doc"), "kept"), "quality-verdicts")
-    rejected = stored(verdicts.where("not kept").select("_doc").distinct(), "rejected-documents")
-    return docs.join(rejected, key == F.col("_doc"), "left_anti")
+    judged = judge_documents(docs.select("doc_id", "text", "source", key.alias("key"))).select("key", "kept")
+    verdicts = stored(judged, "quality-verdicts")
+    rejected = stored(verdicts.where("not kept").select("key").distinct(), "rejected-documents")
+    return docs.join(rejected, key == F.col("key"), "left_anti")
