@@ -37,7 +37,7 @@ def report_entries(document: str | None):
     if document is None:
         return MALFORMED, []
     try:
-        root = ET.fromstring(document.encode("utf-8"))
+        root = ET.fromstring(document)
     except ET.ParseError:
         return MALFORMED, []
     entries = []

@@ -276,9 +276,11 @@ def quarterly_history(facts: DataFrame) -> DataFrame:
     end, shorter duration); the choice between candidates is one aggregate
     keyed by quarter, preferring a reported value, then the derivation from
     the shortest cumulative period. Per-share and share-count lines are not
-    additive and keep only their reported quarters.
+    additive and keep only their reported quarters. Amounts are signed, so a
+    line that turns from income to expense is subtracted rightly.
     """
-    latest = latest_value_per_period(facts).where(F.col("statement") == INCOME)
+    signed = facts.withColumn("value", F.col("signed_value"))
+    latest = latest_value_per_period(signed).where(F.col("statement") == INCOME)
     reported = latest.where(F.col("duration_months") == 3).select(
         "cik", "metric", "date", F.col("value").alias("quarter_value"),
         F.lit(0).alias("priority"))

@@ -20,12 +20,9 @@ DEFAULT_START = dt.date(2020, 1, 1)
 DEFAULT_END = dt.date(2022, 1, 1)
 DEFAULT_TOP_K = 10
 
-# Largest number of distinct forms written into the plan as a literal list when
-# the scope product is built; real form vocabularies hold a few dozen codes.
-MAX_LITERAL_FORMS = 1_000
-# Buckets a larger form list is spread over, so the product is built by an
-# equi-join across that many tasks instead of a cartesian product.
-FORM_BUCKETS = 64
+# Companies are spread over so many buckets and the short form list is repeated
+# once per bucket, so no task gets all companies of a form.
+SCOPE_BUCKETS = 64
 
 
 def scope_ciks(scope: DataFrame) -> DataFrame:
@@ -38,33 +35,32 @@ def scope_forms(scope: DataFrame) -> DataFrame:
             .where(F.col("form").isNotNull()).distinct())
 
 
+def _bucket(cik: str) -> Column:
+    return F.pmod(F.xxhash64(F.col(cik).cast("bigint")), F.lit(SCOPE_BUCKETS))
+
+
+def _bucketed_forms(scope: DataFrame) -> DataFrame:
+    """Every requested form once per bucket of companies."""
+    buckets = F.sequence(F.lit(0).cast("bigint"), F.lit(SCOPE_BUCKETS - 1).cast("bigint"))
+    return scope_forms(scope).withColumn("bucket", F.explode(buckets))
+
+
 def in_scope(df: DataFrame, scope: DataFrame, cik: str = "cik",
              form: str = "filing_type") -> DataFrame:
     """Rows whose (cik, form) is a scope pair, by two semi-joins."""
     ciks = scope_ciks(scope).withColumnRenamed("cik", cik)
-    forms = scope_forms(scope).withColumnRenamed("form", form)
-    return df.join(ciks, cik, "left_semi").join(forms, form, "left_semi")
+    forms = _bucketed_forms(scope).withColumnRenamed("form", form)
+    return (df.join(ciks, cik, "left_semi").withColumn("bucket", _bucket(cik))
+            .join(forms, ["bucket", form], "left_semi").select(*df.columns))
 
 
 def scope_pairs(scope: DataFrame) -> DataFrame:
     """Every distinct requested company with every distinct requested form.
 
-    The form list is small by nature: up to ``MAX_LITERAL_FORMS`` forms it is
-    read once (its size checked first) and each company row explodes a literal
-    array, a narrow step with no join. A larger list is hashed into
-    ``FORM_BUCKETS`` buckets and every company is repeated once per bucket, so
-    an equi-join on the bucket yields the same pairs spread over many tasks.
+    An equi-join on the company's bucket gives the pairs, spread over many tasks.
     """
-    ciks = scope_ciks(scope)
-    forms = scope_forms(scope)
-    if forms.count() <= MAX_LITERAL_FORMS:
-        listed = sorted(r["form"] for r in forms.collect())
-        literal = F.array(*[F.lit(f) for f in listed]).cast("array<string>")
-        return ciks.select("cik", F.explode(literal).alias("form"))
-    keyed_forms = forms.withColumn("bucket", F.pmod(F.xxhash64("form"), F.lit(FORM_BUCKETS)))
-    keyed_ciks = ciks.withColumn(
-        "bucket", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(FORM_BUCKETS - 1).cast("bigint"))))
-    return keyed_ciks.join(keyed_forms, "bucket").select("cik", "form")
+    ciks = scope_ciks(scope).withColumn("bucket", _bucket("cik"))
+    return ciks.join(_bucketed_forms(scope), "bucket").select("cik", "form")
 
 
 def request_manifest(scope: DataFrame, root: str = DEFAULT_ROOT) -> DataFrame:

@@ -5,9 +5,9 @@
 -- Per-share amounts and weighted-average share counts are not additive and
 -- keep only reported quarters.
 WITH rows AS (
-    SELECT cik, upper(trim(short_name)) AS statement, date, duration_months, metric, value,
+    SELECT cik, upper(trim(short_name)) AS statement, date, duration_months, metric, signed_value AS value,
            filing_number, filing_date, row_pos
-    FROM statement_facts WHERE date IS NOT NULL AND value IS NOT NULL
+    FROM statement_facts WHERE date IS NOT NULL AND signed_value IS NOT NULL
 ), ranked AS (
     SELECT *, row_number() OVER (PARTITION BY cik, statement, date, duration_months, metric
                                  ORDER BY filing_date DESC, filing_number DESC, row_pos) AS rn

@@ -169,3 +169,23 @@ def test_one_pass_page_parse_gives_cells_and_status(spark):
     status = documents.status_of_parsed(parsed)
     assert sorted(status.collect()) == sorted(documents.table_status(docs).collect())
     assert status.count() == 4
+
+
+def test_open_hidden_cell_ends_where_the_next_begins():
+    cells = html_grid.first_table_grid(
+        '<table><tr><td style="display:none">x<td>a<tr style="display:none"><td>y<tr><td>b</table>')
+    assert [[c for c in row if c] for row in cells[0] + cells[1]] == [["a"], ["b"]]
+
+
+def test_manifest_may_declare_another_encoding():
+    # made up for the test
+    body = "<FilingSummary><Report><ShortName>Bilan consolid\u00e9</ShortName></Report></FilingSummary>"
+    for encoding in ("us-ascii", "utf-16", "iso-8859-1"):
+        status, entries = manifest_xml.report_entries(f'<?xml version="1.0" encoding="{encoding}"?>{body}')
+        assert status == manifest_xml.OK and entries[0][0] == "Bilan consolid\u00e9"
+
+
+def test_index_table_may_be_cut_off_or_have_a_bare_class(spark):
+    pages = ["<table class=tableFile2><tr><td>1</td></tr></table>", '<table class="tableFile2"><tr><td>1</td></tr>']
+    df = spark.createDataFrame([(p,) for p in pages], "content string")
+    assert df.where(df.content.rlike(index_pages.TABLE_PATTERN)).count() == 2
