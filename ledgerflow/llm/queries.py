@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerflow.llm import (bpe, mixing, neighbours, ngram_join as ngrams, passages, quality, secrets,
+from ledgerflow.llm import (bpe, language_model, mixing, neighbours, ngram_join as ngrams, passages, quality, secrets,
                              sharding, toxicity)
 from ledgerflow.llm.text import whole_text, word_count
 
@@ -96,3 +96,10 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
 def near_embeddings(spark: SparkSession, root: str) -> DataFrame:
     """Groups of embeddings with the same label and a cosine of 0.98 or more."""
     return neighbours.near_vectors(_table(spark, root, "embeddings"))
+
+
+def score_language(spark: SparkSession, root: str) -> DataFrame:
+    """How likely each document is by word counts and by an attention model; a seventh is held out."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    return language_model.score_texts(docs, held_out, bpe.read_vocabulary())
