@@ -31,6 +31,8 @@ from ledgerflow.llm.text import whole_text
 #: somewhat more than a prefix.
 COUNTED_SHARE = 0.22
 FIRST_PIVOTS = 8
+#: Two sets often meet in many lists. Above this size, only one of these compares them.
+LARGE_LIST = 64
 #: Hashes are counted in so many classes; the counts of two sets bound what they can share.
 SKETCH = 512
 
@@ -189,6 +191,15 @@ def _can_reach(n: Column, own: Column, other_own: Column, percent: int) -> Colum
     return (n - own) * 100 >= (n + other_own) * percent
 
 
+def _name_large_lists(lists: DataFrame) -> DataFrame:
+    """Add ``lists``, all large lists that a set is in, to the rows of large lists."""
+    large = lists.groupBy("list").count().where(F.col("count") > LARGE_LIST).select("list")
+    rows = lists.join(large, "list")
+    named = rows.join(rows.groupBy("set_id").agg(F.collect_list("list").alias("lists")), "set_id")
+    small = lists.join(large, "list", "left_anti").withColumn("lists", F.lit(None).cast("array<long>"))
+    return named.unionByName(small)
+
+
 def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> DataFrame | None:
     """(node, component) for the sets that are similar to another set."""
     spark, made = docs.sparkSession, []
@@ -200,7 +211,7 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
     lists = (lists.join(_unshared(sets), "set_id", "left")
              .withColumns({"own": F.coalesce("own", F.lit(0)), "component": F.col("set_id")})
              .where(_can_reach(F.col("n"), F.col("own"), F.lit(0), percent)))
-    lists = lists.join(lists.groupBy("set_id").agg(F.collect_list("list").alias("lists")), "set_id")
+    lists = _name_large_lists(stored(lists, "lists", made))
     components = None
     pivots = FIRST_PIVOTS
     while True:
@@ -218,8 +229,8 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
         close = ((F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent)
                  & _can_reach(F.col("n"), F.col("own"), F.col("pivot_own"), percent)
                  & _can_reach(F.col("pivot_n"), F.col("pivot_own"), F.col("own"), percent))
-        # sets that meet in several lists are left to the first of these
-        here = F.array_min(F.array_intersect("lists", "pivot_lists")) == F.col("list")
+        # sets that meet in several large lists are left to the first of these
+        here = F.col("lists").isNull() | (F.array_min(F.array_intersect("lists", "pivot_lists")) == F.col("list"))
         pairs = (lists.join(chosen, "list").where((F.col("component") != F.col("pivot_component")) & close & here)
                  .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct())
         pairs = stored(_agreeing(pairs, sets, "sketch", _sketches_agree, percent), "likely-pairs", made)
