@@ -9,7 +9,7 @@ and exact-copy repair.
 
 "Latest filing" is always the highest ``filing_date``, then the highest
 ``filing_number``. It is computed with ``max_by`` over a struct ordering
-key, a hash aggregate with a map-side partial step, so a company holding a
+key, an aggregate with a map-side partial step, so a company holding a
 large share of the rows never funnels through one sort or one task.
 """
 

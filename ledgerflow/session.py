@@ -9,7 +9,6 @@ gets a fresh folder under the system temp directory.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -59,7 +58,7 @@ def checkpoint_root(spark: SparkSession) -> str:
     if configured:
         return configured
     master = spark.sparkContext.master
-    if not master.startswith("local"):
+    if not master.startswith("local") or master.startswith("local-cluster"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; jobs that write need a shared folder "
             "that every executor can reach")
@@ -74,14 +73,3 @@ def new_run_dir(spark: SparkSession, purpose: str) -> str:
     run_id = f"{purpose}-{uuid.uuid4().hex[:12]}"
     return root.rstrip("/") + "/ledgerflow-runs/" + run_id
 
-
-def local_path(path: str) -> str | None:
-    """Filesystem path for a ``file:`` URI or plain path, else None."""
-    if path.startswith("file:"):
-        stripped = path[len("file:"):]
-        while stripped.startswith("//"):
-            stripped = stripped[1:]
-        return stripped
-    if "://" in path:
-        return None
-    return os.path.abspath(path)

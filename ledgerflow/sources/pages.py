@@ -3,7 +3,7 @@
 ``landed_pages`` keeps every fetch of a url; about one url in forty was
 fetched again later, sometimes with altered content. Jobs read each url
 once, from its earliest fetch. ``min_by`` over ``fetched_at`` keeps that
-a hash-style aggregate with a map-side partial step, so a refetched url never
+an aggregate with a map-side partial step, so a refetched url never
 needs a global sort.
 """
 
