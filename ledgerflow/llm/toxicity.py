@@ -9,6 +9,7 @@ zero; where training would push it there, the step is reversed.
 from __future__ import annotations
 
 import re
+import sys
 from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -83,16 +84,16 @@ def train(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, terms
     return Model({t: float(w[i]) for t, i in chosen.items()}, float(w[-1]))
 
 
-def _terms_of(docs: DataFrame) -> list[set[str]]:
-    """The terms of a bounded number of documents; only these reach the driver."""
+def _terms_of(docs: DataFrame, known: set[str] | None = None) -> list[set[str]]:
+    """The terms of a bounded number of documents, or those among the known terms."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield pa.RecordBatch.from_arrays(
-                [pa.array([" ".join(sorted(text_terms(t))) for t in batch.column("text").to_pylist()])], ["terms"])
+                [pa.array([" ".join(sorted(text_terms(t) if known is None else text_terms(t) & known)) for t in batch.column("text").to_pylist()])], ["terms"])
 
     found = docs.select(whole_text(F.col("text")).alias("text")).mapInArrow(read, "terms string")
-    return [set(r.terms.split()) for r in found.collect()]
+    return [set(map(sys.intern, r.terms.split())) for r in found.toLocalIterator()]
 
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000, most_unlabelled: int = 8_000) -> Model:
@@ -107,9 +108,13 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000,
     toxic = known.where("toxic = 1").select("doc_id").distinct()
     lot = F.xxhash64("doc_id")
     others = docs.select("doc_id").join(toxic, "doc_id", "left_anti")
-    samples = [_terms_of(docs.join(stored(ids.orderBy(lot).limit(most), "toxicity-sample"), "doc_id", "left_semi"))
-               for ids, most in ((toxic, most_toxic), (others, most_unlabelled))]
-    return train(*samples, prior=min(max(prior, 1e-3), 0.5))
+    sampled = lambda ids, most: docs.join(
+        stored(ids.orderBy(lot).limit(most), "toxicity-sample"), "doc_id", "left_semi")
+    # a model has only terms of two toxic texts or more, so no others need to reach the driver
+    found = _terms_of(sampled(toxic, most_toxic))
+    repeated = {t for t, n in Counter(t for terms in found for t in terms).items() if n > 1}
+    found = [terms & repeated for terms in found]
+    return train(found, _terms_of(sampled(others, most_unlabelled), repeated), prior=min(max(prior, 1e-3), 0.5))
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
