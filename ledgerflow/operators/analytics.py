@@ -17,8 +17,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import amount, half_away, scaled_ratio
-from ledgerflow.functions.text import BALANCE, CASH_FLOWS, INCOME
+from ledgerflow.functions.text import BALANCE, CASH_FLOWS, INCOME, statement_kind
 from ledgerflow.operators.facts import PPE_PREFIX, latest_value_per_period, with_statement
+from ledgerflow.operators.scaling import with_kinds
 
 INCOME_HISTORY_METRICS = ["revenue", "net_income", "income_before_income_taxes",
                           "operating_income", "gross_margin", "research_and_development",
@@ -29,13 +30,6 @@ INCOME_FLOW_METRICS = ["revenue", "operating_income", "net_income",
 CASH_FLOW_METRICS = ["depreciation_amortization_and_other",
                      "additions_to_property_and_equipment"]
 
-# Income lines that are per-share amounts or weighted-average share counts
-# (the second "basic"/"diluted" rows sit under the share-count heading). They
-# do not add up over periods, so their quarters are never derived by
-# subtraction.
-NON_ADDITIVE_INCOME = ["earnings_per_share", "basic", "diluted",
-                       "weighted_average_shares_outstanding", "basic.1", "diluted.1"]
-
 BALANCE_ITEMS = ["total_current_assets", "total_current_liabilities",
                  "total_cash_cash_equivalents_and_short_term_investments",
                  "current_portion_of_long_term_debt"]
@@ -92,7 +86,8 @@ def income_cash_flow_periods(facts: DataFrame) -> DataFrame:
 
 def flow_rows(facts: DataFrame) -> DataFrame:
     """Annual flow row per (company, date): latest filing with the key inputs."""
-    periods = income_cash_flow_periods(facts).where(
+    inputs = facts.where(F.col("metric").isin(INCOME_FLOW_METRICS + CASH_FLOW_METRICS))
+    periods = income_cash_flow_periods(inputs).where(
         (F.col("duration_months") == 12) & F.col("revenue").isNotNull()
         & F.col("operating_income").isNotNull()
         & F.col("depreciation_amortization_and_other").isNotNull())
@@ -284,8 +279,10 @@ def quarterly_history(facts: DataFrame) -> DataFrame:
     reported = latest.where(F.col("duration_months") == 3).select(
         "cik", "metric", "date", F.col("value").alias("quarter_value"),
         F.lit(0).alias("priority"))
-    cumulative = latest.where(F.col("duration_months").isin(6, 9, 12)
-                              & ~F.col("metric").isin(NON_ADDITIVE_INCOME)).select(
+    income = facts.where(statement_kind(F.col("short_name")) == INCOME)
+    not_additive = with_kinds(income).where((F.col("kind") != "money") | F.col("metric").rlike("^(basic|diluted)")).select("cik", "metric").distinct()
+    cumulative = latest.where(F.col("duration_months").isin(6, 9, 12)).join(
+        not_additive, ["cik", "metric"], "left_anti").select(
         "cik", "metric", "date", "value", "duration_months",
         F.last_day(F.add_months("date", -3)).alias("prior_end"),
         (F.col("duration_months") - 3).alias("prior_months"))

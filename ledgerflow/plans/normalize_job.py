@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ledgerflow.operators import catalog, normalize
+from ledgerflow.plans import ingest
 from ledgerflow.plans.ingest import CATALOG
 from ledgerflow.plans.store import Warehouse
 from ledgerflow.sources import tables as S
@@ -63,10 +64,25 @@ def normalize_layer(spark: SparkSession, warehouse: Warehouse, cells: DataFrame,
     # second anti-join against the facts; a failed write commits nothing.
     written = store.facts.append(new_facts.withColumn("filing_year", F.year("filing_date")))
     store.failures.append(failed_tables(todo, written), key=["table_name"])
-    store.filing_list.overwrite(filings_df)
-    store.report_links.overwrite(links)
+    store.filing_list.replace(filings_df)
+    store.report_links.replace(links)
     facts = store.facts.read()
     empty_cells = spark.createDataFrame([], S.REPORT_CELLS)
-    store.catalog.overwrite(catalog.list_tables(empty_cells, facts)
+    store.catalog.replace(catalog.list_tables(empty_cells, facts)
                             .where(F.col("layer") == "normalized"))
     return written.drop("filing_year")
+
+
+def full_build(spark: SparkSession, warehouse: Warehouse, scope: DataFrame, pages: DataFrame,
+               seed_root: str | None = None) -> DataFrame:
+    """From landed documents to normalized facts; returns the facts added.
+
+    All reports of the selected filings are extracted, not only the newest.
+    Documents that can't be read end up among the rejects, and tables without
+    facts among the failures.
+    """
+    ingest.ingest(spark, warehouse, scope, pages, seed_root, ingest.RunOptions(top_k=None))
+    raw = ingest.RawStore(spark, warehouse, seed_root)
+    seed_facts = None if seed_root is None else S.table_path(seed_root, "statement_facts")
+    return normalize_layer(spark, warehouse, raw.report_cells.read(), raw.filing_list.read(),
+                           raw.report_links.read(), seed_facts)

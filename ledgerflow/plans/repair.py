@@ -24,7 +24,7 @@ def repair_facts(spark: SparkSession, warehouse: Warehouse, stored: DataFrame) -
     copies = fact_ops.fact_copies(stored).checkpoint(eager=True)
     layer = warehouse.table(NORMALIZED, "statement_facts", S.STATEMENT_FACTS,
                             partition_by=["filing_year"])
-    layer.overwrite(copies.drop("n_copies").withColumn("filing_year", F.year("filing_date")))
+    layer.replace(copies.drop("n_copies").withColumn("filing_year", F.year("filing_date")))
     conflicts = warehouse.table(NORMALIZED, "fact_conflicts", fact_ops.fact_conflicts(copies).schema)
-    conflicts.overwrite(fact_ops.fact_conflicts(copies))
+    conflicts.replace(fact_ops.fact_conflicts(copies))
     return fact_ops.dedupe_summary(copies)

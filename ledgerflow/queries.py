@@ -2,9 +2,8 @@
 
 ``root`` is a folder holding the stored tables as ``<name>.parquet``
 (``run_scope``, ``landed_pages``, ``filing_list``, ``individual_report_links``,
-``report_cells``, ``statement_facts``). Each function reads only the tables it
-needs, with explicit schemas, and returns a lazy plan; nothing is collected
-unless a job has to write.
+``report_cells``, ``statement_facts``, ``archived_cells``, ``segment_pages``). Each function reads only the tables it
+needs, with explicit schemas, and returns a lazy plan unless a job has to write.
 """
 
 from __future__ import annotations
@@ -12,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import (aliases, analytics, catalog, checks, documents, facts,
-                                  filings, index_pages, normalize, scaling)
+                                  filings, index_pages, normalize, questions, scaling, segments)
 from ledgerflow.plans import ingest, normalize_job, repair
 from ledgerflow.plans.store import Warehouse
 from ledgerflow.session import new_run_dir
@@ -422,6 +421,12 @@ def normalize_statements(spark: SparkSession, root: str) -> DataFrame:
                                          seed_facts=table_path(root, "statement_facts"))
 
 
+def full_build(spark: SparkSession, root: str) -> DataFrame:
+    """Facts added by one run from landed documents to the normalized layer."""
+    t = FilingTables(spark, root)
+    return normalize_job.full_build(spark, _warehouse(spark, "full-build"), t.run_scope, t.landed_pages, root)
+
+
 def dedupe_statement_facts(spark: SparkSession, root: str) -> DataFrame:
     """Distinct fact rows with their copy counts, after rewriting the layer."""
     return repair.repair_facts(spark, _warehouse(spark, "repair"), _facts(spark, root))
@@ -443,7 +448,7 @@ def stream_filing_index(spark: SparkSession, root: str) -> DataFrame:
     """Filing list kept current by parsing index pages as they land."""
     sink = new_run_dir(spark, "stream-index")
     stored = FilingTables(spark, root).filing_list
-    landing.run_filing_index(spark, table_path(root, "landed_pages"), stored, sink)
+    landing.run_filing_index(spark, table_path(root, "landed_pages"), sink)
     return landing.filing_index(spark, stored, sink)
 
 
@@ -464,4 +469,33 @@ def metric_alias_clusters(spark: SparkSession, root: str) -> DataFrame:
 def scaled_amounts(spark: SparkSession, root: str) -> DataFrame:
     """Statement amounts rescaled to single units by the title's unit line."""
     t = FilingTables(spark, root)
-    return scaling.scaled_amounts(t.report_cells, t.statement_facts)
+    return scaling.scaled_amounts(t.archived_cells, t.report_cells, t.statement_facts)
+
+
+def common_size_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Money lines as a share of the same filing's revenue or total assets."""
+    return scaling.common_size_statements(scaled_amounts(spark, root))
+
+
+# ---- checks of what is stored, and further questions ------------------------------------
+
+def page_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Statement cells that a later fetch of their page shows differently."""
+    return documents.page_corrections(FilingTables(spark, root).landed_pages)
+
+
+def normalization_audit(spark: SparkSession, root: str) -> DataFrame:
+    """Stored facts that differ from what their archived raw tables give today."""
+    t = FilingTables(spark, root)
+    return normalize.normalization_audit(t.archived_cells, t.statement_facts)
+
+
+def segment_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Revenue and share of every business segment per company and year."""
+    return segments.segment_mix(FilingTables(spark, root).segment_pages)
+
+
+def sql_metric_lookup(spark: SparkSession, root: str, metrics=tuple(analytics.INCOME_HISTORY_METRICS),
+                      ciks=None, start=None, end=None) -> DataFrame:
+    """Chosen metrics of chosen companies between two dates, asked in SQL."""
+    return questions.metric_lookup(spark, root, metrics, ciks, start, end)

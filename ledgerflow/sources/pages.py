@@ -2,9 +2,8 @@
 
 ``landed_pages`` keeps every fetch of a url; about one url in forty was
 fetched again later, sometimes with altered content. Jobs read each url
-once, from its earliest fetch. ``min_by`` over ``fetched_at`` keeps that
-an aggregate with a map-side partial step, so a refetched url never
-needs a global sort.
+once, from its earliest fetch. The parsers read every fetch where it is
+stored and keep the earliest parse, so that whole documents are not moved.
 """
 
 from __future__ import annotations
@@ -15,35 +14,32 @@ from pyspark.sql import functions as F
 PAGE_COLUMNS = ["url", "kind", "cik", "content", "fetched_at"]
 
 
-def earliest_fetch(pages: DataFrame, kind: str | None = None) -> DataFrame:
-    """One row per url from its earliest fetch (lowest ``fetched_at``).
-
-    ``kind`` filters before the aggregation so the filter reaches the scan.
-    """
-    rows = pages if kind is None else pages.where(F.col("kind") == kind)
-    first = F.min_by(F.struct("kind", "cik", "content", "fetched_at"), F.col("fetched_at"))
-    return (rows.groupBy("url").agg(first.alias("p"))
-            .select("url", "p.kind", "p.cik", "p.content", "p.fetched_at"))
+def earliest_row(rows: DataFrame) -> DataFrame:
+    """One row per url: the one with the lowest ``fetched_at``."""
+    rest = [c for c in rows.columns if c != "url"]
+    return (rows.groupBy("url").agg(F.min_by(F.struct(*rest), F.col("fetched_at")).alias("p"))
+            .select("url", "p.*"))
 
 
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Landed documents as the jobs read them: one row per url."""
-    return earliest_fetch(pages).select(*PAGE_COLUMNS)
+    return earliest_row(pages.select(*PAGE_COLUMNS)).select(*PAGE_COLUMNS)
 
 
 def refetched_pages(pages: DataFrame) -> DataFrame:
     """Urls landed more than once, with counts, time span and a change flag.
 
     Content changed when any fetch differs from the earliest one, which is
-    the same as the fetches not all being equal; comparing the smallest and
-    largest content is exact and needs no pairwise comparison.
+    the same as the fetches not all being equal, so the smallest and the
+    largest digest of the contents are compared.
     """
     first = F.min_by(F.struct("kind", "cik"), F.col("fetched_at"))
+    digest = F.sha2("content", 256)
     grouped = (pages.groupBy("url")
                .agg(F.count(F.lit(1)).alias("n_fetches"), first.alias("p"),
                     F.min("fetched_at").alias("first_fetched_at"),
                     F.max("fetched_at").alias("last_fetched_at"),
-                    F.min("content").alias("lo"), F.max("content").alias("hi")))
+                    F.min(digest).alias("lo"), F.max(digest).alias("hi")))
     return (grouped.where(F.col("n_fetches") >= 2)
             .select("url", "p.kind", "p.cik", "n_fetches", "first_fetched_at", "last_fetched_at",
                     (F.col("lo") != F.col("hi")).alias("changed")))

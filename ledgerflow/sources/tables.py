@@ -80,6 +80,15 @@ STATEMENT_FACTS = T.StructType([
     T.StructField("value_type", T.StringType()),
 ])
 
+SEGMENT_PAGES = T.StructType([
+    T.StructField("url", T.StringType()),
+    T.StructField("cik", T.LongType()),
+    T.StructField("filing_number", T.LongType()),
+    T.StructField("filing_date", T.DateType()),
+    T.StructField("content", T.StringType()),
+    T.StructField("fetched_at", T.TimestampType()),
+])
+
 REJECTS = T.StructType([
     T.StructField("stage", T.StringType()),
     T.StructField("url", T.StringType()),
@@ -93,6 +102,8 @@ SCHEMAS = {
     "filing_list": FILING_LIST,
     "individual_report_links": REPORT_LINKS,
     "report_cells": REPORT_CELLS,
+    "archived_cells": REPORT_CELLS,
+    "segment_pages": SEGMENT_PAGES,
     "statement_facts": STATEMENT_FACTS,
 }
 
@@ -106,12 +117,18 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(root, name))
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    return spark.createDataFrame([], SCHEMAS[name])
+def open_layers(spark: SparkSession, root: str) -> None:
+    """Make every stored table of ``root`` readable by its name in SQL.
+
+    The names are temporary views of the session; opening another root
+    points them there, without changing queries made before.
+    """
+    for name in SCHEMAS:
+        read_table(spark, root, name).createOrReplaceTempView(name)
 
 
 class FilingTables:
-    """Lazy access to the six tables of one table root."""
+    """Lazy access to the tables of one table root."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -140,6 +157,14 @@ class FilingTables:
     def report_cells(self) -> DataFrame:
         return self.read("report_cells")
 
+    @property
+    def archived_cells(self) -> DataFrame:
+        return self.read("archived_cells")
+
+    @property
+    def segment_pages(self) -> DataFrame:
+        return self.read("segment_pages")
+
     @property
     def statement_facts(self) -> DataFrame:
         return self.read("statement_facts")

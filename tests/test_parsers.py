@@ -100,7 +100,8 @@ def test_parse_report_manifest_drops_last_entry(spark):
     assert got == [(url, 0, "INCOME STATEMENTS", folder + "/R2.htm"),
                    (url, 1, "BALANCE SHEETS Parenthetical", folder + "/R3.xml"),
                    (url, 2, "Notes", None)]
-    status = {r.url: r.status for r in documents.manifest_status(pages).collect()}
+    manifests = documents.parse_manifests(documents.fetches(pages, "manifest"))
+    status = {r.url: r.status for r in documents.manifest_status(manifests).collect()}
     assert set(status.values()) == {"ok", "malformed"}
 
 
@@ -164,11 +165,10 @@ def test_one_pass_page_parse_gives_cells_and_status(spark):
         [("a.htm", REPORT), ("b.htm", "<html><p>no table here</p></html>"), ("c.htm", None),
          ("d.htm", "<table></table>")], "url string, content string")
     parsed = documents.parse_report_pages(docs)
-    cells = documents.cells_of_parsed(parsed)
-    assert sorted(cells.collect()) == sorted(documents.cells_of_documents(docs).collect())
-    status = documents.status_of_parsed(parsed)
-    assert sorted(status.collect()) == sorted(documents.table_status(docs).collect())
-    assert status.count() == 4
+    cells = documents.page_cells(parsed).collect()
+    assert sorted(tuple(c) for c in cells) == sorted(("a.htm", *c) for c in html_grid.table_cells(REPORT))
+    status = {r.url: r.has_table for r in parsed.collect()}
+    assert status == {"a.htm": True, "b.htm": False, "c.htm": False, "d.htm": True}
 
 
 def test_open_hidden_cell_ends_where_the_next_begins():
