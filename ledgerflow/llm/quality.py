@@ -71,8 +71,8 @@ def common_lines(lines: DataFrame, hosts: DataFrame, min_documents: int, min_sha
     """The lines (host, line) above both limits on their host; ``hosts`` counts its documents.
 
     Copies must not make their own text look like furniture, so documents
-    that agree in the rest of their lines count once: a document is known by
-    the lowest hash among its other lines.
+    that agree in all the rest of their lines count once: ``_others`` is a
+    hash over the whole set of a document's other lines.
     """
     shown = (lines.select("host", "line", "_others").distinct()
              .groupBy("host", "line").agg(F.count("*").alias("shown_by"))
@@ -100,11 +100,10 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, min_share: float =
         "_sizes": F.transform(F.split(whole_text(F.col("text")), "\n", -1), lambda l: F.regexp_count(l, F.lit(WORD)))})
     per_line = (
         docs.select(F.col("source").alias("host"), F.xxhash64("doc_id", "text").alias("_doc"),
-                    F.sort_array(F.array_distinct(F.array_compact(_line_hashes(F.col("text"))))).alias("_hashes"))
-        .select("host", "_doc", F.explode("_hashes").alias("line"),
-                F.get("_hashes", F.lit(0)).alias("_first"), F.get("_hashes", F.lit(1)).alias("_second"))
-        .select("host", "_doc", "line", F.when(F.col("line") == F.col("_first"), F.col("_second"))
-                .otherwise(F.col("_first")).alias("_others")))
+                    F.array_distinct(F.array_compact(_line_hashes(F.col("text")))).alias("_hashes"))
+        .select("host", "_doc", F.explode("_hashes").alias("line"), F.aggregate(
+            "_hashes", F.lit(0).cast("long"), lambda all_, h: all_.bitwiseXOR(h)).alias("_all"))
+        .select("host", "_doc", "line", F.col("_all").bitwiseXOR(F.col("line")).alias("_others")))
     hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("documents"))
     common = stored(common_lines(per_line, hosts, min_documents, min_share), "common-lines").withColumnsRenamed(
         {"host": "_host", "line": "_line"})

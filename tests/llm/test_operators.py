@@ -133,6 +133,16 @@ def test_quality_counts_and_common_lines(spark, docs, texts):
     assert kept == {i: (i % 2 == 0, False) for i in range(60)}
 
 
+def test_many_lines_shared_by_a_host_are_all_common(spark):
+    rng = random.Random(3)
+    menu = [_prose(rng, 4) for _ in range(40)]
+    rows = [(i, "\n".join([*menu, _prose(rng, 60)]), "host") for i in range(200)]
+    article = "\n".join(_prose(rng, 20) for _ in range(5))
+    rows += [(1000 + i, article, "mirror") for i in range(50)]
+    for r in quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect():
+        assert (r.n_common_words, r.kept) == ((160, False) if r.source == "host" else (0, True))
+
+
 def test_bpe_equals_the_tokenizers_library(docs, texts, spark):
     import os
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
