@@ -4,8 +4,9 @@ Vectors first meet in the leaves of a few random trees. Then, round after
 round, vectors that name the same neighbour are compared, since a neighbour's
 neighbours are likely neighbours too, and everyone keeps the best it has met.
 Edges above the threshold connect groups. A full list can't tell how many
-more close vectors there are, so the lists are enlarged to the whole group at
-the end: its members are compared in blocks, which only counts are kept of.
+more close vectors there are, so the lists are enlarged at the end: members
+are compared in blocks inside their group and with the large groups near it,
+and links found between groups join them. Only counts are kept of the links.
 An audit compares a sample with all vectors; too few links found mean another
 round.
 """
@@ -108,31 +109,106 @@ def _best(edges: DataFrame) -> DataFrame:
             .select("id", "near", "cosine"))
 
 
-def _count_links(groups: DataFrame, units: DataFrame, least: float) -> DataFrame:
-    """(id, links): how many vectors of its group each vector is close to, copies included."""
+def _angle(cosine: np.ndarray) -> np.ndarray:
+    return np.arccos(np.clip(cosine, -1, 1))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _near_blocks(blocks: DataFrame, least: float) -> DataFrame:
+    """(block, other): blocks of different groups that can hold close vectors.
+
+    Each block has a middle and a reach, the widest angle from there to a
+    member. Blocks whose middles are further apart than both reaches and the
+    angle of ``least`` have no close vectors.
+    """
+
+    def outline(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            middles, reaches = [], []
+            for rows in batch.column("rows"):
+                data = _matrix(rows, "unit")
+                middle = data.sum(0)
+                length = np.linalg.norm(middle)
+                middles.append(middle / length if length > 1e-6 else data[0])
+                reaches.append(float(_angle(data @ middles[-1]).max()))
+            yield pa.RecordBatch.from_arrays(
+                [*(batch.column(c) for c in ("part", "component", "block")),
+                 pa.array([m.tolist() for m in middles], pa.list_(pa.float64())), pa.array(reaches, pa.float64())],
+                ["part", "component", "block", "unit", "reach"])
+
+    def pair(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids, links = [np.empty(0, np.int64)], [np.empty(0, np.int64)]
             for same, left, right in zip(batch.column("same").to_pylist(), batch.column("rows"), batch.column("others")):
+                field = lambda rows, name: rows.values.field(name).to_numpy()
+                near = (_angle(_matrix(left, "unit") @ _matrix(right, "unit").T)
+                        <= field(left, "reach")[:, None] + field(right, "reach") + np.arccos(least) + 1e-6)
+                near &= field(left, "component")[:, None] != field(right, "component")
+                i, j = np.nonzero(np.triu(near) if same else near)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(field(left, "block")[i]), pa.array(field(right, "block")[j])], ["block", "other"])
+
+    outlines = stored(blocks.select("part", "component", "block", "rows").mapInArrow(
+        outline, "part long, component long, block long, unit array<double>, reach double"), "block-outlines")
+    sizes = outlines.groupBy("part").agg(F.ceil(F.count("*") / BLOCK).alias("tiles"))
+    tiles = stored(outlines.join(sizes, "part").groupBy("part", F.pmod(F.xxhash64("block"), F.col("tiles")).alias("tile"))
+                   .agg(F.collect_list(F.struct("component", "block", "unit", "reach")).alias("rows")), "outline-tiles")
+    others = tiles.select("part", F.col("tile").alias("other"), F.col("rows").alias("others"))
+    return (tiles.join(others, "part").where("tile <= other")
+            .select((F.col("tile") == F.col("other")).alias("same"), "rows", "others")
+            .mapInArrow(pair, "block long, other long"))
+
+
+def _lowest(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The lowest id that each row and each column of a table of links can reach in it."""
+    none = np.iinfo(np.int64).max
+    while True:
+        rows = np.minimum(left, np.where(close, right, none).min(1))
+        columns = np.minimum(right, np.where(close, rows[:, None], none).min(0))
+        if (rows == left).all() and (columns == right).all():
+            return rows, columns
+        left, right = rows, columns
+
+
+def _link_groups(groups: DataFrame, units: DataFrame, least: float) -> DataFrame:
+    """(part, id, low, links): how many vectors each vector is close to, copies included.
+
+    ``low`` is an id that these links lead to; a vector can have several rows.
+    Members are compared inside their group. A full list of neighbours may
+    also lack close vectors of another group whose lists are full as well, so
+    groups large enough to fill a list are compared with each other.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = [(np.empty(0, np.int64),) * 4]
+            for part, group, same, left, right in zip(
+                    *(batch.column(c).to_pylist() for c in ("part", "low", "same")), batch.column("rows"), batch.column("others")):
                 close = _matrix(left, "unit") @ _matrix(right, "unit").T >= least
                 if same:
                     np.fill_diagonal(close, False)
-                ids.append(left.values.field("id").to_numpy())
-                links.append(close @ right.values.field("copies").to_numpy())
+                ids, other_ids = (rows.values.field("id").to_numpy() for rows in (left, right))
+                lows = (_lowest(close, ids, other_ids) if group is None
+                        else (np.full(len(ids), group), np.full(len(other_ids), group)))
+                sides = [(ids, lows[0], close @ right.values.field("copies").to_numpy())]
                 if not same:
-                    ids.append(right.values.field("id").to_numpy())
-                    links.append(left.values.field("copies").to_numpy() @ close)
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(ids)), pa.array(np.concatenate(links))], ["id", "links"])
-
-    sizes = groups.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).alias("blocks"))
+                    sides.append((other_ids, lows[1], left.values.field("copies").to_numpy() @ close))
+                for who, low, links in sides:
+                    hit = links > 0
+                    out.append((np.full(hit.sum(), part), who[hit], low[hit], links[hit]))
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["part", "id", "low", "links"])
+
+    sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
+    seat = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK))
     blocks = stored(groups.join(sizes, "component").join(units, "id")
-                    .groupBy("component", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"))
+                    .groupBy("part", "component", "members", F.xxhash64("component", seat).alias("block"))
                     .agg(F.collect_list(F.struct("id", "copies", "unit")).alias("rows")), "neighbour-blocks")
     others = blocks.select("component", F.col("block").alias("other"), F.col("rows").alias("others"))
-    return (blocks.join(others, "component").where("block <= other")
-            .select((F.col("block") == F.col("other")).alias("same"), "rows", "others")
-            .mapInArrow(count, "id long, links long").groupBy("id").agg(F.sum("links").alias("links")))
+    inside = (blocks.join(others, "component").where("block <= other")
+              .select("part", F.col("component").alias("low"), (F.col("block") == F.col("other")).alias("same"), "rows", "others"))
+    near = stored(_near_blocks(blocks.where(F.col("members") > NEIGHBOURS), least), "near-blocks")
+    across = (near.join(blocks, "block").join(others.drop("component"), "other")
+              .select("part", F.lit(None).cast("long").alias("low"), F.lit(False).alias("same"), "rows", "others"))
+    return (inside.union(across).mapInArrow(count, "part long, id long, low long, links long")
+            .groupBy("part", "id", "low").agg(F.sum("links").alias("links")))
 
 
 def _recall(units: DataFrame, counted: DataFrame, least: float) -> float:
@@ -179,9 +255,11 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
         graph = stored(_best(graph.union(fresh)), "neighbours")
         close = stored(graph.where(F.col("cosine") >= least).select(F.col("id").alias("a"), F.col("near").alias("b")), "close")
         groups = connected_components(close).withColumnRenamed("node", "id")
-        counted = stored(_count_links(groups, units, least), "links")
+        links = stored(_link_groups(groups, units, least), "links")
+        counted = links.groupBy("id").agg(F.sum("links").alias("links"))
         if _recall(units, counted, least) >= LEAST_RECALL:
             break
+    groups = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("node", "id")
     found = (units.join(groups, "id", "left").join(counted, "id", "left")
              .select("id", "copies", F.coalesce("component", "id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")))
     return _with_copies(vectors, found)

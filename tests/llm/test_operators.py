@@ -178,6 +178,16 @@ def test_near_vectors_equal_all_pairs(spark):
     assert all(got[i].n_links == 0 and got[i].kept for i in range(100, 105))
 
 
+def test_tight_clusters_close_to_each_other_are_linked(spark):
+    rng = np.random.default_rng(7)
+    centres = np.zeros((2, 16))
+    centres[:, 0], centres[1, 1] = 1, 0.17
+    data = np.concatenate([c + 0.002 * rng.standard_normal((60, 16)) for c in centres])
+    rows = [(i, [float(x) for x in v], 1) for i, v in enumerate(data)]
+    got = neighbours.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    assert {(r.n_links, r.component_id) for r in got} == {(119, 0)}
+
+
 def test_toxicity_on_held_out_texts():
     # made-up insults
     rng = random.Random(6)
