@@ -7,14 +7,14 @@ Edges above the threshold connect groups. A full list can't tell how many
 more close vectors there are, so the lists are enlarged at the end: members
 are compared in blocks inside their group and with the large groups near it,
 and links found between groups join them. Only counts are kept of the links.
-An audit compares a sample with all vectors; too few links found mean another
-round.
+An audit compares a sample with all vectors; labels with too few links found
+go on to another round, and after the last one all their vectors are compared.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -55,24 +55,24 @@ def _matrix(rows: pa.ListScalar, field: str) -> np.ndarray:
     return units.flatten().to_numpy().reshape(len(units), -1)
 
 
-def _leaves(units: DataFrame, depth: int, seed: int) -> DataFrame:
-    """(meeting, id): the leaf of each vector in each tree, by the sides of random planes."""
+def _leaves(units: DataFrame, seed: int) -> DataFrame:
+    """(meeting, id): the leaf of each vector in each tree, by the sides of ``depth`` random planes."""
 
     def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             codes = np.zeros((batch.num_rows, TREES), np.int64)
-            sizes = batch.column("unit").value_lengths().to_numpy()
-            for size in np.unique(sizes):
-                rows = np.flatnonzero(sizes == size)
+            sizes, depths = batch.column("unit").value_lengths().to_numpy(), batch.column("depth").to_numpy()
+            for size, depth in set(zip(sizes.tolist(), depths.tolist())):
+                rows = np.flatnonzero((sizes == size) & (depths == depth))
                 data = batch.column("unit").take(pa.array(rows)).flatten().to_numpy().reshape(len(rows), size)
-                planes = np.random.default_rng([seed, size]).standard_normal((size, TREES * depth))
+                planes = np.random.default_rng([seed, size, depth]).standard_normal((size, TREES * depth))
                 sides = (data @ planes > 0).reshape(len(rows), TREES, depth)
                 codes[rows] = sides @ (1 << np.arange(depth))
             yield pa.RecordBatch.from_arrays(
                 [batch.column("id"), batch.column("part"), pa.array(codes.tolist(), pa.list_(pa.int64()))],
                 ["id", "part", "codes"])
 
-    return (units.select("id", "part", "unit").mapInArrow(place, "id long, part long, codes array<long>")
+    return (units.select("id", "part", "depth", "unit").mapInArrow(place, "id long, part long, codes array<long>")
             .select("id", "part", F.posexplode("codes").alias("tree", "code"))
             .select(F.xxhash64("part", "tree", "code").alias("meeting"), "id"))
 
@@ -168,13 +168,14 @@ def _lowest(close: np.ndarray, left: np.ndarray, right: np.ndarray) -> tuple[np.
         left, right = rows, columns
 
 
-def _link_groups(groups: DataFrame, units: DataFrame, least: float) -> DataFrame:
+def _link_groups(groups: DataFrame, units: DataFrame, least: float, whole: bool = False) -> DataFrame:
     """(part, id, low, links): how many vectors each vector is close to, copies included.
 
     ``low`` is an id that these links lead to; a vector can have several rows.
     Members are compared inside their group. A full list of neighbours may
     also lack close vectors of another group whose lists are full as well, so
-    groups large enough to fill a list are compared with each other.
+    groups large enough to fill a list are compared with each other. With
+    ``whole``, each group holds all vectors of a part, linked or not.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -196,6 +197,10 @@ def _link_groups(groups: DataFrame, units: DataFrame, least: float) -> DataFrame
                     out.append((np.full(hit.sum(), part), who[hit], low[hit], links[hit]))
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*out)], ["part", "id", "low", "links"])
 
+    def counted(pairs: DataFrame) -> DataFrame:
+        return (pairs.mapInArrow(count, "part long, id long, low long, links long")
+                .groupBy("part", "id", "low").agg(F.sum("links").alias("links")))
+
     sizes = groups.groupBy("component").agg(F.count("*").alias("members"))
     seat = F.pmod(F.xxhash64("id"), F.ceil(F.col("members") / BLOCK))
     blocks = stored(groups.join(sizes, "component").join(units, "id")
@@ -203,16 +208,17 @@ def _link_groups(groups: DataFrame, units: DataFrame, least: float) -> DataFrame
                     .agg(F.collect_list(F.struct("id", "copies", "unit")).alias("rows")), "neighbour-blocks")
     others = blocks.select("component", F.col("block").alias("other"), F.col("rows").alias("others"))
     inside = (blocks.join(others, "component").where("block <= other")
-              .select("part", F.col("component").alias("low"), (F.col("block") == F.col("other")).alias("same"), "rows", "others"))
+              .select("part", (F.lit(None).cast("long") if whole else F.col("component")).alias("low"), (F.col("block") == F.col("other")).alias("same"), "rows", "others"))
+    if whole:
+        return counted(inside)
     near = stored(_near_blocks(blocks.where(F.col("members") > NEIGHBOURS), least), "near-blocks")
     across = (near.join(blocks, "block").join(others.drop("component"), "other")
               .select("part", F.lit(None).cast("long").alias("low"), F.lit(False).alias("same"), "rows", "others"))
-    return (inside.union(across).mapInArrow(count, "part long, id long, low long, links long")
-            .groupBy("part", "id", "low").agg(F.sum("links").alias("links")))
+    return counted(inside.union(across))
 
 
-def _recall(units: DataFrame, counted: DataFrame, least: float) -> float:
-    """The share of a sample's links that were counted, by comparing it with all vectors."""
+def _short_parts(units: DataFrame, links: DataFrame, least: float) -> list[int]:
+    """The parts where too few of a sample's links were found, by comparing it with all vectors."""
     sample = units.orderBy(F.xxhash64("id", F.lit(5))).limit(AUDITED).select("id", "part", "unit").collect()
     by_part: dict[int, list] = {}
     for row in sample:
@@ -228,11 +234,14 @@ def _recall(units: DataFrame, counted: DataFrame, least: float) -> float:
                 ids, units_asked = asked[part]
                 close = units_asked @ data.T >= least
                 close &= ids[:, None] != batch.column("id").to_numpy()[rows]
-                yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(close @ copies[rows])], ["id", "true"])
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(np.full(len(ids), part)), pa.array(ids), pa.array(close @ copies[rows])], ["part", "id", "true"])
 
-    true = units.mapInArrow(search, "id long, true long").groupBy("id").agg(F.sum("true").alias("true"))
-    found, all_links = true.join(counted, "id", "left").agg(F.sum("links"), F.sum("true")).first()
-    return (found or 0) / all_links if all_links else 1.0
+    true = units.mapInArrow(search, "part long, id long, true long").groupBy("part", "id").agg(F.sum("true").alias("true"))
+    found = links.groupBy("id").agg(F.sum("links").alias("links"))
+    rows = (true.join(found, "id", "left").groupBy("part").agg(F.coalesce(F.sum("links"), F.lit(0)).alias("found"), F.sum("true").alias("true"))
+            .where(F.col("found") < LEAST_RECALL * F.col("true")).collect())
+    return [r.part for r in rows]
 
 
 def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
@@ -245,20 +254,29 @@ def near_vectors(vectors: DataFrame, least: float = 0.98) -> DataFrame:
     label.
     """
     units = stored(unit_vectors(vectors), "unit-vectors")
-    total, parts = units.agg(F.count("*"), F.count_distinct("part")).first()
-    depth = max(1, math.ceil(math.log2(max(2, total / max(1, parts) / LEAF))))
-    graph = stored(_best(_meet(_leaves(units, depth, seed=0), units, 0)), "neighbours")
+    depth = F.greatest(F.lit(0), F.ceil(F.log2(F.count("*") / LEAF))).cast("long")
+    units = stored(units.join(units.groupBy("part").agg(depth.alias("depth")), "part"), "unit-vectors")
+    waiting, done = units, []
+    graph = stored(_best(_meet(_leaves(units, 0), units, 0)), "neighbours")
     for step in range(1, MOST_ROUNDS + 1):
         meetings = graph.select(F.col("near").alias("meeting"), "id").union(
-            units.select(F.col("id").alias("meeting"), "id"))
-        fresh = _meet(meetings, units, step).union(_meet(_leaves(units, depth, seed=step), units, step))
+            waiting.select(F.col("id").alias("meeting"), "id"))
+        fresh = _meet(meetings, waiting, step).union(_meet(_leaves(waiting, step), waiting, step))
         graph = stored(_best(graph.union(fresh)), "neighbours")
         close = stored(graph.where(F.col("cosine") >= least).select(F.col("id").alias("a"), F.col("near").alias("b")), "close")
         groups = connected_components(close).withColumnRenamed("node", "id")
-        links = stored(_link_groups(groups, units, least), "links")
-        counted = links.groupBy("id").agg(F.sum("links").alias("links"))
-        if _recall(units, counted, least) >= LEAST_RECALL:
+        links = stored(_link_groups(groups, waiting, least), "links")
+        short = _short_parts(waiting, links, least)
+        done.append(links.where(~F.col("part").isin(short)))
+        waiting = waiting.where(F.col("part").isin(short))
+        if not short:
             break
+        graph = graph.join(waiting.select("id"), "id", "left_semi")
+    else:
+        whole = waiting.select("id", F.col("part").alias("component"))
+        done.append(stored(_link_groups(whole, waiting, least, whole=True), "links"))
+    links = reduce(DataFrame.union, done)
+    counted = links.groupBy("id").agg(F.sum("links").alias("links"))
     groups = connected_components(links.select(F.col("id").alias("a"), F.col("low").alias("b"))).withColumnRenamed("node", "id")
     found = (units.join(groups, "id", "left").join(counted, "id", "left")
              .select("id", "copies", F.coalesce("component", "id").alias("component_id"), F.coalesce("links", F.lit(0)).alias("links")))

@@ -162,7 +162,9 @@ def test_repeated_passages_cover_the_planted_one(docs, texts):
     assert not {r.doc_id for r in rows} & {60, 61, 62, 63}
 
 
-def test_near_vectors_equal_all_pairs(spark):
+@pytest.mark.parametrize("rounds", [neighbours.MOST_ROUNDS, 0], ids=["searched", "search used up"])
+def test_near_vectors_equal_all_pairs(spark, monkeypatch, rounds):
+    monkeypatch.setattr(neighbours, "MOST_ROUNDS", rounds)
     rng = np.random.default_rng(5)
     base = rng.standard_normal((30, 16))
     data = [*base, *(base[0] + 0.05 * rng.standard_normal((20, 16))), base[1], base[1]]
