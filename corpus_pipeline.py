@@ -15,8 +15,8 @@ from ledgerflow.llm.text import word_count
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:
-    """Drop documents that the quality rules reject."""
-    return quality.keep_documents(docs)
+    """Drop documents that the quality rules reject, and lines common on their host from the others."""
+    return quality.keep_documents(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, root: str) -> DataFrame:

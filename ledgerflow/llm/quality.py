@@ -123,13 +123,16 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, min_share: float =
 
 
 def keep_documents(docs: DataFrame) -> DataFrame:
-    """The documents that the rules keep, unchanged.
+    """The documents that the rules keep, without the lines that are common on their host.
 
     The verdicts are written first: a filter on them would otherwise be
     worked out from the text once more for every word.
     """
     key = F.xxhash64("doc_id", "text")
-    judged = judge_documents(docs.select("doc_id", "text", "source", key.alias("key"))).select("key", "kept")
+    judged = judge_documents(docs.select("doc_id", "text", "source", key.alias("_key"))).select(
+        "_key", F.col("kept").alias("_kept"),
+        F.when(F.col("kept") & (F.col("n_common_words") > 0), F.col("clean_text")).alias("_clean"))
     verdicts = stored(judged, "quality-verdicts")
-    rejected = stored(verdicts.where("not kept").select("key").distinct(), "rejected-documents")
-    return docs.join(rejected, key == F.col("key"), "left_anti")
+    changes = stored(verdicts.where(~F.col("_kept") | F.col("_clean").isNotNull()).dropDuplicates(["_key"]), "changed-documents")
+    return (docs.join(changes, key == F.col("_key"), "left").where(F.coalesce("_kept", F.lit(True)))
+            .withColumn("text", F.coalesce("_clean", "text")).select(docs.columns))

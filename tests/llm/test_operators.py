@@ -143,6 +143,14 @@ def test_many_lines_shared_by_a_host_are_all_common(spark):
         assert (r.n_common_words, r.kept) == ((160, False) if r.source == "host" else (0, True))
 
 
+def test_kept_documents_lose_the_common_lines(spark):
+    rng = random.Random(4)
+    own = {i: _prose(rng, 100) for i in range(60)}
+    rows = [(i, "please read our terms of use\n" + t, None, "host", 0, 7, 7) for i, t in own.items()]
+    out = corpus_pipeline.keep_good_documents(spark, spark.createDataFrame(rows, SCHEMA), "").collect()
+    assert {r.doc_id: (r.text, r.n_chars) for r in out} == {i: (t, len(t)) for i, t in own.items()}
+
+
 def test_bpe_equals_the_tokenizers_library(docs, texts, spark):
     import os
     theirs = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
