@@ -8,7 +8,7 @@ never disagree with what is stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.text import BALANCE, CASH_FLOWS, INCOME, statement_kind, statement_table_name
@@ -83,25 +83,20 @@ def statement_coverage(cells: DataFrame, facts: DataFrame) -> DataFrame:
                          "has_cash_flows", "has_balance", layer.alias("layer"))
 
 
-def _name_fragments(tables: DataFrame) -> DataFrame:
+def _name_fragments(name: Column, filing_number: Column) -> Column:
     """Every substring of a lower-cased table name that ends with ``_<filing>``.
 
-    A report's link pattern (short name, ``_``, filing number) can only occur
-    in a table name as such a substring, so matching patterns becomes an
-    equi-join on the fragment. A name of length L yields at most L fragments
-    per occurrence of its filing number, so the work grows with the number of
-    tables, never with the number of links a filing has.
+    The pattern of a report's link (short name, ``_``, filing number) can only
+    occur in a table name as such a substring, so looking for patterns becomes
+    a match of equal keys. A name of length L has at most L of them per
+    occurrence of its filing number.
     """
-    lower = F.lower(F.col("table_name"))
-    tail = F.concat(F.lit("_"), F.col("filing_number").cast("string"))
-    ends = (tables
-            .withColumn("i", F.explode(F.sequence(F.lit(1), F.greatest(F.length(lower), F.lit(1)))))
-            .where(F.substring(lower, F.col("i"), F.length(tail)) == tail)
-            .withColumn("stop", F.col("i") + F.length(tail)))
-    starts = ends.withColumn("s", F.explode(F.sequence(F.lit(1), F.col("i"))))
-    return starts.select(
-        "table_name", "filing_number",
-        F.expr("substring(lower(table_name), s, stop - s)").alias("fragment"))
+    lower = F.lower(name)
+    tail = F.concat(F.lit("_"), filing_number.cast("string"))
+    at = F.filter(F.sequence(F.lit(1), F.greatest(F.length(lower), F.lit(1))),
+                  lambda i: F.substring(lower, i, F.length(tail)) == tail)
+    return F.flatten(F.transform(at, lambda i: F.transform(
+        F.sequence(F.lit(1), i), lambda start: F.substring(lower, start, i + F.length(tail) - start))))
 
 
 def reference_table(cells: DataFrame, filings: DataFrame, links: DataFrame) -> DataFrame:
@@ -110,33 +105,31 @@ def reference_table(cells: DataFrame, filings: DataFrame, links: DataFrame) -> D
     The link is the filing's report whose derived table name equals the
     table's name; failing that, the first report whose short name (spaces as
     ``_``) followed by ``_`` and the filing number occurs in the table name,
-    ignoring case. Both matches are equi-joins (on the derived name, and on
-    the name fragments of ``_name_fragments``), so no table is ever paired
-    with all the reports of its filing.
+    ignoring case.
+
+    Tables and links go through the plan as one listing, so each stored table
+    is read once. They meet where they share a name of their filing, first
+    the derived name and then, for tables still without a link, a fragment.
+    No table is ever paired with all the reports of its filing.
     """
-    tables = cells.select("table_name", "filing_number").distinct()
-    stored = filings.select("filing_number", "company_name", "filing_date", "cik", "filing_type")
-    with_filing = tables.join(stored, "filing_number", "inner")
-    reports = links.join(filings.select("filing_number", "filing_type", "filing_date"),
+    listing = cells.select("table_name", "filing_number").distinct().unionByName(
+        links.select("filing_number", "report_pos", "short_name", "report_url"), allowMissingColumns=True)
+    known = listing.join(filings.select("filing_number", "company_name", "filing_date", "cik", "filing_type"),
                          "filing_number", "inner")
-    candidates = reports.select(
-        "filing_number", "report_pos", "short_name", "report_url",
-        statement_table_name(F.col("filing_type"), F.col("filing_date"), F.col("short_name"),
-                             F.col("filing_number")).alias("link_table"))
-    exact = (tables.join(candidates.withColumnRenamed("link_table", "table_name"),
-                         ["filing_number", "table_name"], "inner")
-             .select("table_name", "report_pos", "short_name", "report_url",
-                     F.lit(False).alias("not_exact")))
+    is_table = F.col("table_name").isNotNull()
+    derived = statement_table_name(F.col("filing_type"), F.col("filing_date"), F.col("short_name"),
+                                   F.col("filing_number"))
     pattern = F.lower(F.concat(F.replace(F.col("short_name"), F.lit(" "), F.lit("_")), F.lit("_"),
                                F.col("filing_number").cast("string")))
-    keyed = candidates.withColumn("fragment", pattern).where(F.col("fragment").isNotNull())
-    contained = (_name_fragments(tables).join(keyed, ["filing_number", "fragment"], "inner")
-                 .select("table_name", "report_pos", "short_name", "report_url",
-                         F.lit(True).alias("not_exact")))
-    best = (exact.unionByName(contained).groupBy("table_name")
-            .agg(F.min_by(F.struct("short_name", "report_url"),
-                          F.struct("not_exact", "report_pos")).alias("link"))
-            .select("table_name", "link.short_name", "link.report_url"))
-    return (with_filing.join(best, "table_name", "left")
-            .select("table_name", "short_name", "company_name", "filing_number", "filing_date",
-                    "cik", "filing_type", "report_url"))
+    first = lambda name: F.min("report").over(Window.partitionBy("filing_number", name))
+    named = (known.withColumn("report", F.when(~is_table, F.struct("report_pos", "short_name", "report_url")))
+             .withColumn("name", F.coalesce("table_name", derived)).withColumn("exact", first("name")))
+    fragments = (F.when(~is_table, F.array(pattern))
+                 .when(F.col("exact").isNull(), _name_fragments(F.col("table_name"), F.col("filing_number"))))
+    met = named.withColumn("fragment", F.explode_outer(fragments)).withColumn("contained", first("fragment"))
+    contained = F.when(F.col("fragment").isNotNull(), F.col("contained"))
+    return (met.where(is_table).groupBy("table_name", "filing_number")
+            .agg(F.min(F.coalesce("exact", contained)).alias("link"),
+                 *[F.first(c).alias(c) for c in ("company_name", "filing_date", "cik", "filing_type")])
+            .select("table_name", "link.short_name", "company_name", "filing_number", "filing_date",
+                    "cik", "filing_type", "link.report_url"))

@@ -13,7 +13,7 @@ from ledgerflow.functions import amounts, periods
 from ledgerflow.functions.text import trim_ws
 from ledgerflow.operators.documents import page_cells, parse_report_pages
 from ledgerflow.operators.scaling import scale_of_title
-from ledgerflow.sources.pages import earliest_row
+from ledgerflow.sources.pages import first_fetches
 
 MEMBER = "[Member]"
 
@@ -45,7 +45,7 @@ def segment_mix(pages: DataFrame) -> DataFrame:
     All segments of a year come from the latest filing that reports it, so
     that segments from before and after a reorganization don't mix.
     """
-    parsed = earliest_row(parse_report_pages(pages))
+    parsed = parse_report_pages(first_fetches(pages))
     year = Window.partitionBy("cik", "date")
     latest = F.max(F.struct("filing_date", "filing_number")).over(year)
     revenue = (segment_revenue(page_cells(parsed, "cik", "filing_number", "filing_date"))

@@ -2,8 +2,8 @@
 
 ``landed_pages`` keeps every fetch of a url; about one url in forty was
 fetched again later, sometimes with altered content. Jobs read each url
-once, from its earliest fetch. The parsers read every fetch where it is
-stored and keep the earliest parse, so that whole documents are not moved.
+once, from its earliest fetch. Which fetches those are is told from urls and
+times alone, so that documents are read, and parsed, where they are stored.
 """
 
 from __future__ import annotations
@@ -11,9 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledgerflow.session import checkpoint_root
+
 PAGE_COLUMNS = ["url", "kind", "cik", "content", "fetched_at"]
 
 
+# Rows of (url, time) sent to every task. Beyond that many, Spark joins them
+# with the documents by url.
+MOST_SENT_FETCHES = 200_000
+
+
 def earliest_row(rows: DataFrame) -> DataFrame:
     """One row per url: the one with the lowest ``fetched_at``."""
     rest = [c for c in rows.columns if c != "url"]
@@ -21,9 +28,35 @@ def earliest_row(rows: DataFrame) -> DataFrame:
             .select("url", "p.*"))
 
 
+def _sent_if_few(fetches: DataFrame) -> DataFrame:
+    """``fetches``, computed once and, if they are few, marked for broadcast."""
+    checkpoint_root(fetches.sparkSession)
+    known = fetches.checkpoint(eager=True)
+    return F.broadcast(known) if known.count() <= MOST_SENT_FETCHES else known
+
+
+def first_fetches(pages: DataFrame) -> DataFrame:
+    """The rows of ``pages`` that are the earliest fetch of their url.
+
+    No two fetches of a url have the same time. Only urls fetched again are
+    looked up, and only urls and times are shuffled to find them.
+    """
+    again = (pages.groupBy("url").agg(F.min("fetched_at").alias("first"), F.count(F.lit(1)).alias("n"))
+             .where("n > 1").select(F.col("url").alias("known_url"), "first"))
+    superseded = (F.col("url") == F.col("known_url")) & (F.col("fetched_at") > F.col("first"))
+    return pages.join(_sent_if_few(again), superseded, "left_anti")
+
+
+def first_fetches_of(pages: DataFrame, urls: DataFrame) -> DataFrame:
+    """The earliest fetches of the given urls (a column ``url``), found the same way."""
+    firsts = (pages.groupBy("url").agg(F.min("fetched_at").alias("fetched_at"))
+              .join(urls.distinct(), "url", "left_semi"))
+    return pages.join(_sent_if_few(firsts), ["url", "fetched_at"], "left_semi")
+
+
 def scan_pages(pages: DataFrame) -> DataFrame:
     """Landed documents as the jobs read them: one row per url."""
-    return earliest_row(pages.select(*PAGE_COLUMNS)).select(*PAGE_COLUMNS)
+    return first_fetches(pages.select(*PAGE_COLUMNS))
 
 
 def refetched_pages(pages: DataFrame) -> DataFrame:
