@@ -7,11 +7,14 @@ counts, and digests in place of long texts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerflow.llm import (bpe, language_model, mixing, neighbours, ngram_join as ngrams, passages, quality, secrets,
-                             sharding, toxicity)
+from ledgerflow.llm import (bpe, compression, hard_negatives, language_model, mixing, neighbours, ngram_join as ngrams,
+                            passages, personal_data, quality, secrets, sharding, toxicity)
 from ledgerflow.llm.text import whole_text, word_count
+from ledgerflow.llm.vectors import whole_components
 
 SHARDS = 16
 
@@ -103,3 +106,38 @@ def score_language(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
     return language_model.score_texts(docs, held_out, bpe.read_vocabulary())
+
+
+def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """A four-byte code for each embedding, and how far the codes are off, also by label."""
+    coded, books = compression.compress_vectors(_table(spark, root, "embeddings"))
+    by_label = coded.groupBy(F.col("label").alias("_label")).agg(F.sum("error").alias("label_error"))
+    digits = F.transform("code", lambda entry: F.lpad(F.lower(F.hex(entry.cast("long"))), 2, "0"))
+    books_sha256 = hashlib.sha256(",".join(map(str, books.ravel().tolist())).encode()).hexdigest()
+    return coded.join(by_label, F.col("label").eqNullSafe(F.col("_label"))).select(
+        "vec_id", F.array_join(digits, "").alias("code"), "error", "label_error",
+        F.lit(books_sha256).alias("codebooks_sha256"))
+
+
+def mine_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Embeddings nearly as close to an anchor as its positives, but of another label.
+
+    Every hundredth id is an anchor. Every seventh has the next of ten labels
+    instead of its own, so that some labels are wrong, as they are in practice.
+    """
+    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(_table(spark, root, "embeddings").select(
+        "vec_id", wrong.alias("label"), whole_components(F.col("embedding"), 256).alias("whole"),
+        (F.col("vec_id") % 100 == 0).alias("is_anchor")))
+
+
+def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
+    """Places of personal data in each document."""
+    docs = _table(spark, root, "documents").select("doc_id", "text")
+    found = personal_data.find_personal_data(docs)
+    base = F.filter("personal", lambda s: s["kind"].isin("email", "ip", "card", "phone"))
+    count = lambda kind: F.size(F.filter("personal", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", *[count(kind).alias(f"n_{kind}") for kind in ("email", "ip", "card", "phone")],
+        F.sha2(secrets.describe(base), 256).alias("base_sha256"),
+        secrets.describe(F.col("personal")).alias("spans"))
