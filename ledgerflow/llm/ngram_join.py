@@ -7,11 +7,13 @@ done. Sets of one size with the same prefix form a group; groups that share a
 prefix shingle are expanded to their members, which are then compared whole.
 
 A large group of near copies would give pairs without end. In each round only
-a few members of every list act as pivots and are compared with the members
+some members of every list act as pivots and are compared with the members
 not yet connected to them; then they have met everyone and leave the list.
-Pairs whose unshared shingles alone rule out the similarity are not compared.
-Lists whose members are all connected are finished. The number of pivots
-grows fourfold each round, so every pair is either compared or connected.
+The first pivot is the member with the fewest shingles of its own, which is
+often the text that the others were made from. Pairs whose own shingles alone
+rule out the similarity are not compared. Lists whose members are all
+connected are finished. The number of pivots grows fourfold each round, so
+every pair is either compared or connected.
 """
 
 from __future__ import annotations
@@ -27,10 +29,10 @@ from ledgerflow.llm.shingles import chunks, mix, shingle_hashes, word_hashes
 from ledgerflow.llm.storage import discard, stored
 from ledgerflow.llm.text import whole_text
 
-#: Shingles with a hash in this part of all hashes come first and are counted; it is
-#: somewhat more than a prefix.
-COUNTED_SHARE = 0.22
-FIRST_PIVOTS = 8
+#: Shingles with a hash in the lowest part of all hashes come first and are counted. That
+#: part is so many times the share of a set that its prefix takes; the wider it is, the
+#: rarer the shingles that sets meet by.
+COUNTED_PREFIXES = 1.5
 #: Two sets often meet in many lists. Above this size, only one of these compares them.
 LARGE_LIST = 64
 #: Hashes are counted in so many classes; the counts of two sets bound what they can share.
@@ -55,6 +57,11 @@ def _arrays(parts: list[np.ndarray]) -> pa.Array:
                                     np.concatenate([np.empty(0, np.uint64), *parts]).view(np.int64))
 
 
+def _counted_below(percent: int) -> int:
+    """Where the hashes of counted shingles end."""
+    return int(min(COUNTED_PREFIXES * (100 - percent) / 100, 0.49) * 2 ** 64)
+
+
 def _needed(n, percent: int):
     """The least overlap of a set of n shingles with any set similar to it."""
     return (n * percent + 99) // 100
@@ -62,7 +69,7 @@ def _needed(n, percent: int):
 
 def shingle_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """(doc_id, set_id, n, head): the part of each set that can hold its prefix."""
-    counted = np.uint64(int(COUNTED_SHARE * 2 ** 64))
+    counted = np.uint64(_counted_below(percent))
 
     def heads(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -87,7 +94,7 @@ def prefixes(heads: DataFrame, percent: int) -> DataFrame:
     The order is: counted shingles by how many documents hold them, then the
     rest by hash. Shingles of a single document join nothing and are left out.
     """
-    counted_below = int(COUNTED_SHARE * 2 ** 64)
+    counted_below = _counted_below(percent)
     shingles = heads.select("set_id", F.explode("head").alias("shingle"))
     shared = shingles.groupBy("shingle").count().where("count > 1")
     is_counted = (F.col("shingle") >= 0) & (F.col("shingle") < F.lit(counted_below))
@@ -174,6 +181,9 @@ def _agreeing(pairs: DataFrame, sets: DataFrame, column: str, agree: Callable, p
             same = agree(batch.column("left"), batch.column("right"), percent)
             yield batch.select(["a", "b"]).filter(pa.array(same, pa.bool_()))
 
+    # sets that no pair names stay where they are
+    named = pairs.select(F.explode(F.array("a", "b")).alias("set_id")).distinct()
+    sets = sets.select("set_id", column).join(named, "set_id", "left_semi")
     left = sets.select(F.col("set_id").alias("a"), F.col(column).alias("left"))
     right = sets.select(F.col("set_id").alias("b"), F.col(column).alias("right"))
     return pairs.join(left, "a").join(right, "b").mapInArrow(compare, "a long, b long")
@@ -186,9 +196,10 @@ def _unshared(sets: DataFrame) -> DataFrame:
             .where("sets = 1").groupBy("set_id").agg(F.count("*").alias("own")))
 
 
-def _can_reach(n: Column, own: Column, other_own: Column, percent: int) -> Column:
-    """Whether sets can be similar if each keeps its own shingles to itself."""
-    return (n - own) * 100 >= (n + other_own) * percent
+def _can_agree(n: Column, own: Column, other_n: Column, other_own: Column, percent: int) -> Column:
+    """Whether two sets can be similar if neither shares its own shingles."""
+    most = F.least(n - own, other_n - other_own)
+    return most * 100 >= (n + other_n - most) * percent
 
 
 def _name_large_lists(lists: DataFrame) -> DataFrame:
@@ -210,10 +221,10 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
     sets = stored(_full_sets(docs, wanted, size), "listed-sets", made)
     lists = (lists.join(_unshared(sets), "set_id", "left")
              .withColumns({"own": F.coalesce("own", F.lit(0)), "component": F.col("set_id")})
-             .where(_can_reach(F.col("n"), F.col("own"), F.lit(0), percent)))
+             .where((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent))
     lists = _name_large_lists(stored(lists, "lists", made))
     components = None
-    pivots = FIRST_PIVOTS
+    pivots = 1
     while True:
         open_lists = (lists.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("list"))
@@ -222,17 +233,18 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
             discard(spark, made)
             return components
         chosen = (lists.groupBy("list", F.pmod(F.xxhash64("set_id"), F.lit(pivots)).alias("seat"))
-                  .agg(F.min(F.struct(F.xxhash64("set_id", F.lit(1)).alias("turn"), "set_id", "n", "own", "component", "lists")).alias("p"))
+                  .agg(F.min(F.struct("own", F.xxhash64("set_id", F.lit(1)).alias("turn"), "set_id", "n", "component",
+                                      "lists")).alias("p"))
                   .select("list", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"),
-                          F.col("p.own").alias("pivot_own"), F.col("p.lists").alias("pivot_lists"), F.col("p.component").alias("pivot_component")))
+                          F.col("p.own").alias("pivot_own"), F.col("p.lists").alias("pivot_lists"),
+                          F.col("p.component").alias("pivot_component")))
         chosen = stored(chosen, "pivots", made)
-        close = ((F.least("n", "pivot_n") * 100 >= F.greatest("n", "pivot_n") * percent)
-                 & _can_reach(F.col("n"), F.col("own"), F.col("pivot_own"), percent)
-                 & _can_reach(F.col("pivot_n"), F.col("pivot_own"), F.col("own"), percent))
+        close = _can_agree(*map(F.col, ("n", "own", "pivot_n", "pivot_own")), percent)
         # sets that meet in several large lists are left to the first of these
         here = F.col("lists").isNull() | (F.array_min(F.array_intersect("lists", "pivot_lists")) == F.col("list"))
         pairs = (lists.join(chosen, "list").where((F.col("component") != F.col("pivot_component")) & close & here)
                  .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct())
+        pairs = stored(pairs, "possible-pairs", made)
         pairs = stored(_agreeing(pairs, sets, "sketch", _sketches_agree, percent), "likely-pairs", made)
         found = stored(_agreeing(pairs, sets, "hashes", _hashes_agree, percent), "similar-sets", made)
         lists = lists.join(chosen.select("list", F.col("pivot").alias("set_id")), ["list", "set_id"], "left_anti")
