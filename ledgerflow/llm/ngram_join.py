@@ -12,8 +12,9 @@ not yet connected to them; then they have met everyone and leave the list.
 The first pivot is the member with the fewest shingles of its own, which is
 often the text that the others were made from. Pairs whose own shingles alone
 rule out the similarity are not compared. Lists whose members are all
-connected are finished. The number of pivots grows fourfold each round, so
-every pair is either compared or connected.
+connected are finished. The number of pivots grows sixteenfold each round, and
+once the lists are short every member is one, so every pair is either compared
+or connected.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ from ledgerflow.llm.text import whole_text
 #: rarer the shingles that sets meet by.
 COUNTED_PREFIXES = 1.5
 #: Two sets often meet in many lists. Above this size, only one of these compares them.
+#: Lists that are shorter for most of their members compare all pairs at once.
 LARGE_LIST = 64
 #: Hashes are counted in so many classes; the counts of two sets bound what they can share.
 SKETCH = 512
@@ -229,10 +231,14 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
         open_lists = (lists.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("list"))
         lists = stored(lists.join(open_lists, "list"), "open-lists", made)
-        if lists.isEmpty():
+        rows, pairs = (lists.groupBy("list").count()
+                       .agg(F.sum("count"), F.sum(F.col("count").cast("double") ** 2)).first())
+        if rows is None:
             discard(spark, made)
             return components
-        chosen = (lists.groupBy("list", F.pmod(F.xxhash64("set_id"), F.lit(pivots)).alias("seat"))
+        last = pairs <= LARGE_LIST * rows
+        seat = F.col("set_id") if last else F.pmod(F.xxhash64("set_id"), F.lit(pivots))
+        chosen = (lists.groupBy("list", seat.alias("seat"))
                   .agg(F.min(F.struct("own", F.xxhash64("set_id", F.lit(1)).alias("turn"), "set_id", "n", "component",
                                       "lists")).alias("p"))
                   .select("list", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"),
@@ -242,18 +248,25 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
         close = _can_agree(*map(F.col, ("n", "own", "pivot_n", "pivot_own")), percent)
         # sets that meet in several large lists are left to the first of these
         here = F.col("lists").isNull() | (F.array_min(F.array_intersect("lists", "pivot_lists")) == F.col("list"))
-        pairs = (lists.join(chosen, "list").where((F.col("component") != F.col("pivot_component")) & close & here)
+        pairs = (lists.join(chosen, "list").where((F.col("component") != F.col("pivot_component")) & close & here
+                        & (F.col("set_id") != F.col("pivot")))
                  .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct())
         pairs = stored(pairs, "possible-pairs", made)
         pairs = stored(_agreeing(pairs, sets, "sketch", _sketches_agree, percent), "likely-pairs", made)
         found = stored(_agreeing(pairs, sets, "hashes", _hashes_agree, percent), "similar-sets", made)
         lists = lists.join(chosen.select("list", F.col("pivot").alias("set_id")), ["list", "set_id"], "left_anti")
-        pivots *= 4
+        pivots *= 16
         if found.isEmpty():
+            if last:
+                discard(spark, made)
+                return components
             continue
         if components is not None:
             found = found.union(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
         components = connected_components(found)
+        if last:
+            discard(spark, made)
+            return components
         lists = (lists.join(components.withColumnRenamed("component", "joined"), F.col("set_id") == F.col("node"), "left")
                  .select("list", "set_id", "n", "own", "lists", F.coalesce("joined", "component").alias("component")))
 
