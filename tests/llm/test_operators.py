@@ -208,16 +208,38 @@ def test_toxicity_on_held_out_texts():
     assert toxicity.train([], [], 0.1).weights == {}
 
 
-def test_language_model_counts_and_probabilities(docs, texts):
+def test_language_model_counts_and_probabilities(docs):
+    again = docs.where("doc_id = 5").union(docs.where("doc_id in (6, 7)").withColumn("doc_id", F.lit(None)))
+    table = docs.union(again)
     held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
-    rows = language_model.score_texts(docs, held_out, bpe.read_vocabulary(), steps=20).collect()
-    tokens = {i: WORDS.findall(t.lower()) + [None] for i, t in texts.items()}
-    counts = Counter(w for i, t in tokens.items() if zlib.crc32(str(i).encode()) % 7 != 2 for w in t)
-    total = sum(counts.values())
-    for r in rows:
-        want = sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens[r.doc_id])
-        assert (r.n_tokens, r.train_tokens) == (len(tokens[r.doc_id]), total)
-        assert math.isclose(r.base_score, want, rel_tol=1e-9) and r.score < 0
+    score = lambda rows: language_model.score_texts(rows, held_out, bpe.read_vocabulary(), steps=4, rounds=2)
+    texts = [(r.doc_id, WORDS.findall((r.text or "").lower()) + [None]) for r in table.collect()]
+    learnt = lambda i: i is None or zlib.crc32(str(i).encode()) % 7 != 2
+    counts = Counter(w for i, tokens in texts for w in tokens if learnt(i))
+    total = counts.total()
+    want = [(str(i), not learnt(i), len(tokens), sum(w in counts for w in tokens), total,
+             round(sum(math.log10((counts[w] + 1) / (total + len(counts) + 1)) for w in tokens), 6)) for i, tokens in texts]
+    rows = score(table).collect()
+    assert sorted(want) == sorted((str(r.doc_id), r.held_out, r.n_tokens, r.n_known, r.train_tokens, round(r.base_score, 6))
+                                  for r in rows)
+    assert all(r.score < 0 for r in rows)
+    assert score(docs.limit(0)).collect() == []
+
+
+def test_language_model_learns_what_follows_what():
+    follows = np.arange(400) % 40
+    x, y = language_model.windows_of(follows, end=40, pad=41)
+    counts = np.bincount([*follows, 40], minlength=41)
+    model = language_model.Attention(41, np.arange(41), counts)
+    before = model.score([follows], 40)[0]
+    model.fit(x, y, steps=60)
+    after = model.score([follows], 40)[0]
+    assert after > before / 4
+    logp = model.forward(x[:2])["logp"]
+    assert np.allclose(np.exp(logp).sum(-1), 1, atol=1e-4)
+    copied = language_model.Attention(41, np.arange(41), counts)
+    copied.take_weights(model.weights())
+    assert copied.score([follows], 40)[0] == after
 
 
 def test_every_id_is_scored_once():
