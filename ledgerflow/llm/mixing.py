@@ -81,24 +81,24 @@ def mix_sources(docs: DataFrame, size: Column, weights: Sequence[float] = (3, 1,
     earlier_classes = (Window.partitionBy("source").orderBy("_class")
                        .rowsBetween(Window.unboundedPreceding, -1))
     classes = classes.select("source", "_class", F.coalesce(
-        F.sum("n").over(earlier_classes), F.lit(0)).alias("class_start"))
+        F.sum("n").over(earlier_classes), F.lit(0)).alias("_class_start"))
     earlier_salts = (Window.partitionBy("source", "_class").orderBy("_salt")
                      .rowsBetween(Window.unboundedPreceding, -1))
     starts = blocks.select("source", "_class", "_salt", F.coalesce(
-        F.sum("n").over(earlier_salts), F.lit(0)).alias("salt_start"))
+        F.sum("n").over(earlier_salts), F.lit(0)).alias("_salt_start"))
     sources = source_targets(
         blocks.groupBy("source").agg(F.sum("words").alias("source_size")), weights, share, max_repeats)
 
     # a block goes by one number, so the join and the window below share a shuffle
     block = F.xxhash64("source", "_class", "_salt").alias("_block")
     starts = _join_source(_join_source(starts, classes, "_class"), sources).select(
-        block, "class_start", "salt_start", "source_size", "target")
+        block, "_class_start", "_salt_start", "source_size", "target")
     inside = Window.partitionBy("_block").orderBy("size", "doc_id", F.xxhash64(*kept))
     rate = F.when(F.col("source_size") > 0, F.col("target") / F.col("source_size")).otherwise(0.0)
     offset = uniform(F.lit(seed), F.col("source"))
     return (
         sized.withColumn("_block", block).join(starts, "_block")
-        .withColumn("_place", F.col("class_start") + F.col("salt_start") + F.row_number().over(inside))
+        .withColumn("_place", F.col("_class_start") + F.col("_salt_start") + F.row_number().over(inside))
         .withColumn("copies", F.floor(rate * F.col("_place") + offset)
                     - F.floor(rate * (F.col("_place") - 1) + offset))
         .select(*kept, "size", "source_size", "target", "copies"))

@@ -70,9 +70,9 @@ def _line_hashes(text: Column) -> Column:
 def common_lines(lines: DataFrame, hosts: DataFrame, min_documents: int, min_share: float) -> DataFrame:
     """The lines (host, line) above both limits on their host; ``hosts`` counts its documents.
 
-    Copies must not make their own text look like furniture, so documents
-    that agree in all the rest of their lines count once: ``_others`` is a
-    hash over the whole set of a document's other lines.
+    Copies must not make their own text look like furniture, nor hide that of
+    other pages, so documents with the same lines count once on both sides:
+    ``_others`` is a hash over the whole set of a document's other lines.
     """
     shown = (lines.select("host", "line", "_others").distinct()
              .groupBy("host", "line").agg(F.count("*").alias("shown_by"))
@@ -92,19 +92,20 @@ def judge_documents(docs: DataFrame, min_documents: int = 20, min_share: float =
     rule on their own text, or of whose words more than ``max_removed`` stand
     in lines shown by more than ``min_documents`` documents and more than
     ``min_share`` of their host. ``clean_text`` is the text without those
-    lines. A missing or empty text has no words and is rejected.
+    lines. A missing or empty text has no words and is rejected. Repeated rows
+    get the same verdict, and an empty table an empty result.
     """
     keyed = docs.withColumns({
         "_doc": F.xxhash64("doc_id", "text"),
         "_hashes": _line_hashes(F.col("text")),
         "_sizes": F.transform(F.split(whole_text(F.col("text")), "\n", -1), lambda l: F.regexp_count(l, F.lit(WORD)))})
-    per_line = (
-        docs.select(F.col("source").alias("host"), F.xxhash64("doc_id", "text").alias("_doc"),
-                    F.array_distinct(F.array_compact(_line_hashes(F.col("text")))).alias("_hashes"))
-        .select("host", "_doc", F.explode("_hashes").alias("line"), F.aggregate(
-            "_hashes", F.lit(0).cast("long"), lambda all_, h: all_.bitwiseXOR(h)).alias("_all"))
-        .select("host", "_doc", "line", F.col("_all").bitwiseXOR(F.col("line")).alias("_others")))
-    hosts = docs.groupBy(F.col("source").alias("host")).agg(F.count("*").alias("documents"))
+    line_sets = stored(docs.select(
+        F.col("source").alias("host"), F.xxhash64("doc_id", "text").alias("_doc"),
+        F.array_distinct(F.array_compact(_line_hashes(F.col("text")))).alias("_hashes"))
+        .withColumn("_all", F.aggregate("_hashes", F.lit(0).cast("long"), lambda all_, h: all_.bitwiseXOR(h))), "line-sets")
+    per_line = (line_sets.select("host", "_doc", F.explode("_hashes").alias("line"), "_all")
+                .select("host", "_doc", "line", F.col("_all").bitwiseXOR(F.col("line")).alias("_others")))
+    hosts = line_sets.groupBy("host").agg(F.count_distinct("_all").alias("documents"))
     common = stored(common_lines(per_line, hosts, min_documents, min_share), "common-lines").withColumnsRenamed(
         {"host": "_host", "line": "_line"})
     hits = (per_line.join(common, F.col("host").eqNullSafe(F.col("_host")) & (F.col("line") == F.col("_line")))

@@ -11,10 +11,9 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from ledgerflow.llm import (bpe, compression, hard_negatives, language_model, mixing, neighbours, ngram_join as ngrams,
+from ledgerflow.llm import (bpe, compression, language_model, mixing, neighbours, ngram_join as ngrams,
                             passages, personal_data, quality, secrets, sharding, toxicity)
 from ledgerflow.llm.text import whole_text, word_count
-from ledgerflow.llm.vectors import whole_components
 
 SHARDS = 16
 
@@ -91,7 +90,7 @@ def score_toxicity(spark: SparkSession, root: str) -> DataFrame:
     docs = _table(spark, root, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = _table(spark, root, "labels").where(~held_out)
-    model = toxicity.learn_toxicity(docs, labels)
+    model = toxicity.learn_toxicity(docs.where(~held_out), labels)
     return toxicity.score_toxicity(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
@@ -119,18 +118,6 @@ def compress_embeddings(spark: SparkSession, root: str) -> DataFrame:
         F.lit(books_sha256).alias("codebooks_sha256"))
 
 
-def mine_negatives(spark: SparkSession, root: str) -> DataFrame:
-    """Embeddings nearly as close to an anchor as its positives, but of another label.
-
-    Every hundredth id is an anchor. Every seventh has the next of ten labels
-    instead of its own, so that some labels are wrong, as they are in practice.
-    """
-    wrong = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
-    return hard_negatives.mine_hard_negatives(_table(spark, root, "embeddings").select(
-        "vec_id", wrong.alias("label"), whole_components(F.col("embedding"), 256).alias("whole"),
-        (F.col("vec_id") % 100 == 0).alias("is_anchor")))
-
-
 def find_personal_data(spark: SparkSession, root: str) -> DataFrame:
     """Places of personal data in each document."""
     docs = _table(spark, root, "documents").select("doc_id", "text")

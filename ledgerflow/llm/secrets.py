@@ -52,6 +52,8 @@ def _forms(parts) -> set[str]:
     for op, arg in parts:
         if op is regex_parts.LITERAL:
             more = {chr(arg).lower()}
+        elif op is regex_parts.IN and all(kind is regex_parts.LITERAL for kind, _ in arg):
+            more = {chr(code).lower() for _, code in arg}
         elif op is regex_parts.SUBPATTERN:
             more = _forms(arg[3])
         elif op is regex_parts.BRANCH:
@@ -62,9 +64,9 @@ def _forms(parts) -> set[str]:
             more = {form + ANYTHING for form in _forms(arg[2])}
         else:
             more = {ANYTHING}
+        if len(forms) * len(more) > MAX_FORMS:
+            more = {ANYTHING}
         forms = {a + b for a, b in product(forms, more)}
-        if len(forms) > MAX_FORMS:
-            return {ANYTHING}
     return forms
 
 
@@ -132,22 +134,24 @@ def find_secrets(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 
     ``docs`` needs doc_id and text. Places count characters from 0, ends are
     exclusive. Matches of one rule never overlap, matches of different rules
-    may. A missing or empty text has none. Repeated ids are fine: the index
-    only decides which texts a rule looks at.
+    may. A missing or empty text has none, and an empty table gives an empty
+    one. Repeated ids are fine: the index only decides which texts a rule
+    looks at. A column named secrets is replaced.
     """
     docs = docs.drop("secrets")
-    found = stored(candidates(docs, rules), "secret-candidates").withColumnRenamed("doc_id", "_candidate")
+    found = stored(candidates(docs, rules), "secret-candidates").withColumnsRenamed(
+        {"doc_id": "_candidate", "kinds": "_kinds"})
     text = whole_text(F.col("text"))
     nothing = F.array().cast(SECRETS_TYPE)
     by_rule = []
     for rank, rule in enumerate(rules):
         places = _matches(text, rule, rank)
         if trigram_query(rule.pattern):
-            places = F.when(F.array_contains("kinds", rule.kind), places).otherwise(nothing)
+            places = F.when(F.array_contains("_kinds", rule.kind), places).otherwise(nothing)
         by_rule.append(places)
     return (docs.join(found, F.col("doc_id").eqNullSafe(F.col("_candidate")), "left")
             .withColumn("secrets", F.sort_array(F.concat(*by_rule)))
-            .drop("_candidate", "kinds"))
+            .drop("_candidate", "_kinds"))
 
 
 def describe(secrets: Column) -> Column:

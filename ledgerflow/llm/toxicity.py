@@ -47,8 +47,9 @@ def train(toxic: list[set[str]], unlabelled: list[set[str]], prior: float, terms
     """Fit a logistic model of terms by the non-negative risk of positive and unlabelled texts.
 
     Its terms are those that tell toxic texts from unlabelled ones best: found
-    in many of the toxic texts, two at least, and in few of the others. ``prior`` is the share
-    of toxic texts among the unlabelled ones.
+    in many of the toxic texts, two at least, and in few of the others. The
+    model keeps the best ``terms`` of them. ``prior`` is the share of toxic
+    texts among the unlabelled ones.
     """
     in_toxic, in_all = Counter(), Counter()
     for text in toxic:
@@ -100,8 +101,9 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000,
     """Train on documents (doc_id, text) and labels (doc_id, toxic), of which only 1 says anything sure.
 
     At most ``most_toxic`` confirmed and ``most_unlabelled`` other documents
-    are used, chosen by a hash of their ids. The share of toxic documents
-    among the labelled ones serves as the prior.
+    are used, chosen by a hash of their ids, so the driver holds a bounded
+    number of terms. The share of toxic documents among the labelled ones
+    serves as the prior. Without toxic documents every text scores the prior.
     """
     known = labels.where("toxic is not null and doc_id is not null")
     prior = known.agg(F.avg(F.col("toxic").cast("double"))).first()[0] or 0.0
@@ -118,10 +120,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, most_toxic: int = 4_000,
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
-    """Add ``score``, the chance that a text is toxic, to documents.
+    """The documents with ``score``, the chance that a text is toxic, in place of ``text``.
 
-    ``docs`` needs text; a column named score is replaced. A missing or empty
-    text gets the score of a text that holds no known term.
+    A column named score is replaced. A missing or empty text gets the score of
+    a text that holds no known term. Repeated rows score alike, and an empty
+    table gives an empty one.
     """
     docs = docs.drop("score")
     known = model.weights.keys()

@@ -113,7 +113,30 @@ def test_secrets_are_found_and_cut_out(spark):
     assert got[3] == ([], None) and got[4][0] == [] and got[None][0] == [("assign", 0, 14)]
 
 
+def test_base_secrets_equal_plain_patterns(spark):
+    # invented values that only look like credentials
+    rng = random.Random(8)
+    parts = ["password: ", "API_KEY='", "token=", "AKIA", "\u00e9\U0001f600 ", "deadbeef0123456789abcdef", "ABCD1234", "XYZ",
+             "\"secret\" = \"", "ghp_" + "a1B2" * 9, "\n", "0" * 30, "hunter2"]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randrange(12))) for _ in range(300)]
+    found = secrets.find_secrets(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    for r in found.collect():
+        want = [(m.start(), rule.kind, m.end()) for rule in secrets.RULES
+                for m in re.finditer(rule.pattern, r.text) if len(m[rule.value]) >= rule.least]
+        assert sorted(want) == sorted((s.start, s.kind, s.end) for s in r.secrets)
+
+
+def test_extra_columns_with_any_name_are_kept(docs):
+    names = ["kinds", "class_start", "salt_start", "n", "words", "row", "host", "line", "documents", "count"]
+    table = docs.select("doc_id", "text", "source", *[F.lit(i).alias(name) for i, name in enumerate(names)])
+    mixed = mixing.mix_sources(table, word_count(F.col("text")))
+    for found in (mixed, secrets.find_secrets(table), quality.judge_documents(table)):
+        assert {tuple(r) for r in found.select(names).distinct().collect()} == {tuple(range(len(names)))}
+        assert found.count() == docs.count()
+
+
 def test_trigram_queries():
+    assert secrets.trigram_query("gh[op]_[A-Z]+") == [frozenset({"gho", "ho_"}), frozenset({"ghp", "hp_"})]
     assert secrets.trigram_query("AKIA[A-Z]+") == [frozenset({"aki", "kia"})]
     assert secrets.trigram_query("[0-9a-f]{24,}") == []
     assert secrets.trigram_query("(abcd|xyz)?") == []
@@ -143,6 +166,14 @@ def test_many_lines_shared_by_a_host_are_all_common(spark):
         assert (r.n_common_words, r.kept) == ((160, False) if r.source == "host" else (0, True))
 
 
+def test_copies_do_not_hide_common_lines(spark):
+    rng = random.Random(6)
+    rows = [(i, "subscribe to our letter\n" + _prose(rng, 60), "host") for i in range(60)]
+    rows += [(1000 + i, rows[0][1].split("\n")[1], "host") for i in range(4000)]
+    found = quality.judge_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert {(r.n_common_words, r["count"]) for r in found.groupBy("n_common_words").count().collect()} == {(4, 60), (0, 4000)}
+
+
 def test_kept_documents_lose_the_common_lines(spark):
     rng = random.Random(4)
     own = {i: _prose(rng, 100) for i in range(60)}
