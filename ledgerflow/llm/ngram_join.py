@@ -91,10 +91,11 @@ def shingle_heads(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def prefixes(heads: DataFrame, percent: int) -> DataFrame:
-    """(set_id, n, prefix) of the sets whose prefix holds a shingle of another text.
+    """(set_id, n, prefix) of the sets whose prefix holds a shingle of another set.
 
-    The order is: counted shingles by how many documents hold them, then the
-    rest by hash. Shingles of a single document join nothing and are left out.
+    ``heads`` has one row for each set. The order is: counted shingles by how
+    many sets hold them, then the rest by hash. Shingles of a single set join
+    nothing and are left out.
     """
     counted_below = _counted_below(percent)
     shingles = heads.select("set_id", F.explode("head").alias("shingle"))
@@ -102,7 +103,7 @@ def prefixes(heads: DataFrame, percent: int) -> DataFrame:
     is_counted = (F.col("shingle") >= 0) & (F.col("shingle") < F.lit(counted_below))
     place = F.struct((~is_counted).alias("later"), F.when(is_counted, F.col("count")).alias("count"),
                      F.col("shingle").alias("shingle"))
-    sets = heads.groupBy("set_id").agg(F.max("n").alias("n"), F.max(F.size("head")).alias("in_head"))
+    sets = heads.select("set_id", "n", F.size("head").alias("in_head"))
     length = F.col("n") - _needed_column(F.col("n"), percent) + 1
     return (
         shingles.join(shared, "shingle")
@@ -215,27 +216,31 @@ def _name_large_lists(lists: DataFrame) -> DataFrame:
 
 def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> DataFrame | None:
     """(node, component) for the sets that are similar to another set."""
-    spark, made = docs.sparkSession, []
-    lists = stored(shared_lists(stored(prefixes(heads, percent), "prefixes", made)), "shared-lists", made)
+    spark, made, old = docs.sparkSession, [], []
+    # copies have the same set, which is read once
+    heads = stored(heads.dropDuplicates(["set_id"]), "distinct-heads", old)
+    lists = stored(shared_lists(stored(prefixes(heads, percent), "prefixes", old)), "shared-lists", old)
     listed = lists.select("set_id").distinct()
-    wanted = stored(heads.join(listed, "set_id", "left_semi").groupBy("set_id").agg(F.min("doc_id").alias("doc_id")),
-                    "listed-documents", made)
+    wanted = stored(heads.join(listed, "set_id", "left_semi").select("doc_id"), "listed-documents", old)
     sets = stored(_full_sets(docs, wanted, size), "listed-sets", made)
     lists = (lists.join(_unshared(sets), "set_id", "left")
              .withColumns({"own": F.coalesce("own", F.lit(0)), "component": F.col("set_id")})
              .where((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent))
-    lists = _name_large_lists(stored(lists, "lists", made))
+    lists = _name_large_lists(stored(lists, "lists", old))
     components = None
     pivots = 1
     while True:
         open_lists = (lists.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
                       .where("low < high").select("list"))
-        lists = stored(lists.join(open_lists, "list"), "open-lists", made)
+        now: list[str] = []
+        lists = stored(lists.join(open_lists, "list"), "open-lists", now)
+        # nothing reads the tables of the round before any more
+        discard(spark, old)
+        old = now
         rows, pairs = (lists.groupBy("list").count()
                        .agg(F.sum("count"), F.sum(F.col("count").cast("double") ** 2)).first())
         if rows is None:
-            discard(spark, made)
-            return components
+            break
         last = pairs <= LARGE_LIST * rows
         seat = F.col("set_id") if last else F.pmod(F.xxhash64("set_id"), F.lit(pivots))
         chosen = (lists.groupBy("list", seat.alias("seat"))
@@ -244,31 +249,29 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
                   .select("list", F.col("p.set_id").alias("pivot"), F.col("p.n").alias("pivot_n"),
                           F.col("p.own").alias("pivot_own"), F.col("p.lists").alias("pivot_lists"),
                           F.col("p.component").alias("pivot_component")))
-        chosen = stored(chosen, "pivots", made)
+        chosen = stored(chosen, "pivots", now)
         close = _can_agree(*map(F.col, ("n", "own", "pivot_n", "pivot_own")), percent)
         # sets that meet in several large lists are left to the first of these
         here = F.col("lists").isNull() | (F.array_min(F.array_intersect("lists", "pivot_lists")) == F.col("list"))
         pairs = (lists.join(chosen, "list").where((F.col("component") != F.col("pivot_component")) & close & here
                         & (F.col("set_id") != F.col("pivot")))
                  .select(F.least("set_id", "pivot").alias("a"), F.greatest("set_id", "pivot").alias("b")).distinct())
-        pairs = stored(pairs, "possible-pairs", made)
-        pairs = stored(_agreeing(pairs, sets, "sketch", _sketches_agree, percent), "likely-pairs", made)
-        found = stored(_agreeing(pairs, sets, "hashes", _hashes_agree, percent), "similar-sets", made)
+        pairs = stored(pairs, "possible-pairs", now)
+        pairs = stored(_agreeing(pairs, sets, "sketch", _sketches_agree, percent), "likely-pairs", now)
+        found = stored(_agreeing(pairs, sets, "hashes", _hashes_agree, percent), "similar-sets", now)
         lists = lists.join(chosen.select("list", F.col("pivot").alias("set_id")), ["list", "set_id"], "left_anti")
         pivots *= 16
-        if found.isEmpty():
-            if last:
-                discard(spark, made)
-                return components
-            continue
-        if components is not None:
-            found = found.union(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-        components = connected_components(found)
+        if not found.isEmpty():
+            if components is not None:
+                found = found.union(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
+            components = connected_components(found)
+            joined = components.withColumnRenamed("component", "joined")
+            lists = (lists.join(joined, F.col("set_id") == F.col("node"), "left")
+                     .select("list", "set_id", "n", "own", "lists", F.coalesce("joined", "component").alias("component")))
         if last:
-            discard(spark, made)
-            return components
-        lists = (lists.join(components.withColumnRenamed("component", "joined"), F.col("set_id") == F.col("node"), "left")
-                 .select("list", "set_id", "n", "own", "lists", F.coalesce("joined", "component").alias("component")))
+            break
+    discard(spark, made + old)
+    return components
 
 
 def link_documents(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
