@@ -227,7 +227,7 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
              .withColumns({"own": F.coalesce("own", F.lit(0)), "component": F.col("set_id")})
              .where((F.col("n") - F.col("own")) * 100 >= F.col("n") * percent))
     lists = _name_large_lists(stored(lists, "lists", old))
-    components = None
+    components, before = None, []
     pivots = 1
     while True:
         open_lists = (lists.groupBy("list").agg(F.min("component").alias("low"), F.max("component").alias("high"))
@@ -264,7 +264,11 @@ def _link_sets(docs: DataFrame, heads: DataFrame, size: int, percent: int) -> Da
         if not found.isEmpty():
             if components is not None:
                 found = found.union(components.select(F.col("node").alias("a"), F.col("component").alias("b")))
-            components = connected_components(found)
+            linked: list[str] = []
+            components = connected_components(found, linked)
+            # the result reads the last of these tables
+            discard(spark, before)
+            before = linked
             joined = components.withColumnRenamed("component", "joined")
             lists = (lists.join(joined, F.col("set_id") == F.col("node"), "left")
                      .select("list", "set_id", "n", "own", "lists", F.coalesce("joined", "component").alias("component")))

@@ -95,9 +95,13 @@ def test_ngram_join_equals_all_pairs(docs, texts):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(sets[i]), want[i]) for i in texts}
 
 
-def test_components_of_a_long_chain(spark):
+@pytest.mark.parametrize("task_links", [components.TASK_LINKS, 7], ids=["one task", "several tasks"])
+def test_components_of_a_long_chain(spark, monkeypatch, task_links):
+    monkeypatch.setattr(components, "TASK_LINKS", task_links)
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(50, 51), (60, 60), (None, 1)], "a long, b long")
-    got = {r.node: r.component for r in components.connected_components(links).collect()}
+    rows = components.connected_components(links).collect()
+    got = {r.node: r.component for r in rows}
+    assert len(rows) == len(got)
     assert got == {**{i: 0 for i in range(41)}, 50: 50, 51: 50}
 
 
