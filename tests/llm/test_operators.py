@@ -205,6 +205,47 @@ def test_repeated_passages_cover_the_planted_one(docs, texts):
     assert not {r.doc_id for r in rows} & {60, 61, 62, 63}
 
 
+def test_passages_are_found_beside_a_partial_quote_and_with_changed_words(spark):
+    # made-up texts; the first quotes only 48 words of what the next two share
+    rng = random.Random(11)
+    shared = _prose(rng, 60).split()
+    texts = {1: shared[:48], 2: shared, 3: shared, 14: [], 15: ["one"] * 3}
+    for k, every in enumerate((6, 8, 12, 20)):
+        passage = _prose(rng, 100).split()
+        texts[4 + 2 * k] = passage
+        texts[5 + 2 * k] = ["changed" if i % every == every - 1 else w for i, w in enumerate(passage)]
+    rows = [(i, " ".join([_prose(rng, 40), *words, _prose(rng, 40)]) if len(words) > 3 else " ".join(words))
+            for i, words in texts.items()]
+    got = {(r.doc_id, r.other_id): r for r in passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string").repartition(3)).collect()}
+    assert set(got) == {(a, b) for x in (2, 4, 6, 8, 10) for a, b in ((x, x + 1), (x + 1, x))}
+    assert (got[2, 3].start_word, got[2, 3].end_word, got[2, 3].equal_words) == (40, 100, 60)
+
+
+def test_a_seed_of_many_documents_is_matched_across_tasks(spark):
+    rng = random.Random(3)
+    rows = [(rng.choice([5, 5, 5, 6, 7, -8]), rng.randrange(200), at) for at in range(600)]
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = {(r.doc_id, r["at"]): (r.other_id, r.other_at) for r in passages._matches(
+            spark.createDataFrame(rows, "seed long, doc_id long, at int")).collect()}
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    first = {}
+    for seed, doc, at in rows:
+        first.setdefault((seed, doc), at)
+    lower = {(s, d): max((o for t, o in first if t == s and o < d), default=None) for s, d in first}
+    want = {(d, at): (lower[s, d], first[s, lower[s, d]]) for s, d, at in rows if lower[s, d] is not None}
+    # only the first place of a document is matched with the task before
+    missed = want.keys() - got.keys()
+    assert got.items() <= want.items() and len(missed) < 24
+    assert {d for d, _ in want} == {d for d, _ in got}
+
+
+def test_no_passages_in_an_empty_table(spark):
+    assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
+
+
 @pytest.mark.parametrize("rounds", [neighbours.MOST_ROUNDS, 0], ids=["searched", "search used up"])
 def test_near_vectors_equal_all_pairs(spark, monkeypatch, rounds):
     monkeypatch.setattr(neighbours, "MOST_ROUNDS", rounds)
