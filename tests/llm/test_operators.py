@@ -222,6 +222,14 @@ def test_passages_are_found_beside_a_partial_quote_and_with_changed_words(spark)
     assert (got[2, 3].start_word, got[2, 3].end_word, got[2, 3].equal_words) == (40, 100, 60)
 
 
+def test_a_passage_that_repeats_its_own_phrases_is_aligned_in_place():
+    # a made-up phrase of 17 words, over and over, and a chain that starts at the wrong copy of it
+    text = np.tile(np.arange(17, dtype=np.int32), 8)
+    strayed = [17, 40, 60, 80], [0, 40, 60, 80]
+    assert passages.align(text, text, *strayed)[-1] < len(text)
+    assert passages.align_best(text, text, *strayed) == (0, len(text), 0, len(text), len(text))
+
+
 def test_a_seed_of_many_documents_is_matched_across_tasks(spark):
     rng = random.Random(3)
     rows = [(rng.choice([5, 5, 5, 6, 7, -8]), rng.randrange(200), at) for at in range(600)]
