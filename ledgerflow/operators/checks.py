@@ -7,7 +7,11 @@ reports the columns where an accounting identity fails.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+from functools import reduce
+from operator import add, or_
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerflow.functions.amounts import amount
@@ -23,6 +27,8 @@ INCOME_RULES = [
                            (-1, "provision_for_income_taxes")]),
 ]
 
+BALANCE_RULES = [("assets", "total_assets", [(1, "total_liabilities_and_stockholders_equity")])]
+
 
 def _column_values(facts: DataFrame, statement: str, metrics: list[str], value: str) -> DataFrame:
     rows = with_statement(facts).where((F.col("statement") == statement)
@@ -82,3 +88,44 @@ def cross_statement_check(facts: DataFrame) -> DataFrame:
                           & (F.col("income_net_income") != F.col("cash_flow_net_income")))
             .select("filing_number", "cik", "date", "duration_months", "income_net_income",
                     "cash_flow_net_income"))
+
+
+def _named(rules: list) -> list[str]:
+    return sorted({m for _, total, parts in rules for m in [total] + [x for _, x in parts]})
+
+
+def _breaks(rules: list, value: Callable[[str], Column]) -> Column:
+    """Whether any rule fails; a rule with a missing amount does not."""
+    broken = [value(total) != reduce(add, [value(m) * sign for sign, m in parts]) for _, total, parts in rules]
+    return reduce(or_, [F.coalesce(b, F.lit(False)) for b in broken])
+
+
+def misprint_corrections(facts: DataFrame) -> DataFrame:
+    """Amounts that make a statement column fail its checks, and what other filings give instead.
+
+    An amount of another filing for the same line and period is a correction
+    if the column passes all its checks once that amount alone is replaced.
+    """
+    rules = {INCOME: INCOME_RULES, BALANCE: BALANCE_RULES}
+    is_named = reduce(or_, [(F.col("statement") == s) & F.col("metric").isin(_named(r)) for s, r in rules.items()])
+    rows = with_statement(facts).where(F.col("date").isNotNull() & F.col("signed_value").isNotNull() & is_named)
+    metrics = [m for r in rules.values() for m in _named(r)]
+    period = ["cik", "statement", "date", "months"]
+    rows = rows.withColumn("months", F.coalesce("duration_months", F.lit(-1)))
+
+    def breaks(value: Callable[[str], Column]) -> Column:
+        # a column holds the metrics of its own statement only, so the other rules have no amounts
+        return reduce(or_, [_breaks(r, value) for r in rules.values()])
+
+    columns = (rows.groupBy("table_name", "col_pos", *period, "filing_number")
+               .agg(*[F.max(F.when(F.col("metric") == m, F.col("signed_value"))).alias(m) for m in metrics])
+               .where(breaks(F.col)))
+    tried = (columns.withColumn("t", F.explode(F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("printed"))
+                                                         for m in metrics])))
+             .select("*", "t.metric", "t.printed").where(F.col("printed").isNotNull()))
+    others = rows.select(*period, "metric", F.col("signed_value").alias("corrected"), F.col("filing_number").alias("other"))
+    replaced = lambda m: F.when(F.col("metric") == m, F.col("corrected")).otherwise(F.col(m))
+    return (tried.join(others, [*period, "metric"])
+            .where((F.col("other") != F.col("filing_number")) & ~breaks(replaced))
+            .groupBy("table_name", "col_pos", "metric", "corrected", "printed", "cik", "date")
+            .agg(F.count_distinct("other").alias("n_filings")))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerflow.operators import (aliases, analytics, catalog, checks, documents, facts,
-                                  filings, index_pages, normalize, questions, scaling, segments)
+                                  filings, index_pages, normalize, peers, questions, scaling, segments, timelines)
 from ledgerflow.plans import ingest, normalize_job, repair
 from ledgerflow.plans.store import Warehouse
 from ledgerflow.session import new_run_dir
@@ -432,6 +432,12 @@ def dedupe_statement_facts(spark: SparkSession, root: str) -> DataFrame:
     return repair.repair_facts(spark, _warehouse(spark, "repair"), _facts(spark, root))
 
 
+def repair_normalized_layer(spark: SparkSession, root: str) -> DataFrame:
+    """The normalized layer after taking over later edits of the archived raw tables."""
+    t = FilingTables(spark, root)
+    return repair.renormalize_archive(spark, _warehouse(spark, "archive-repair"), t.archived_cells, t.statement_facts)
+
+
 # ---- streaming ---------------------------------------------------------------------
 #
 # Each call streams ``landed_pages`` of ``root`` through the job until every
@@ -477,8 +483,28 @@ def common_size_statements(spark: SparkSession, root: str) -> DataFrame:
     return scaling.common_size_statements(scaled_amounts(spark, root))
 
 
+def point_in_time_values(spark: SparkSession, root: str) -> DataFrame:
+    """Each reported amount with the days on which it was the latest filed."""
+    return timelines.point_in_time_values(scaled_amounts(spark, root))
+
+
+def multi_year_statements(spark: SparkSession, root: str) -> DataFrame:
+    """Statement lines as one series over all years, across new names and units."""
+    return timelines.multi_year_statements(scaled_amounts(spark, root))
+
+
+def comparable_companies(spark: SparkSession, root: str, k: int = 10) -> DataFrame:
+    """The companies whose statements are built most like each company's own."""
+    return peers.comparable_companies(common_size_statements(spark, root), k)
+
+
 # ---- checks of what is stored, and further questions ------------------------------------
 
+def misprint_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Printed amounts that break a statement's checks, and what other filings give instead."""
+    return checks.misprint_corrections(_facts(spark, root))
+
+
 def page_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Statement cells that a later fetch of their page shows differently."""
     return documents.page_corrections(FilingTables(spark, root).landed_pages)
