@@ -145,3 +145,11 @@ def test_names_that_report_one_amount_are_one_cluster(spark):
     got = aliases.metric_alias_clusters(facts[0].union(facts[1]).union(facts[2]).union(facts[3])).collect()
     assert {r.metric: (r.cluster, r.size) for r in got} == {
         "sales": ("net_sales", 3), "net_sales": ("net_sales", 3), "turnover": ("net_sales", 3), "revenue": ("revenue", 1)}
+
+
+def test_clusters_are_joined_without_broadcasts(spark):
+    facts = [normalize.normalize_cells(cells_of(spark, f"t{i}", "INCOME STATEMENTS", "T", [(name, "5", "6")], i))
+             for i, name in enumerate(["Sales", "Revenue"])]
+    clusters = aliases.metric_alias_clusters(facts[0].union(facts[1]))
+    assert {r["size"] for r in clusters.collect()} == {2}
+    assert "Broadcast" not in clusters._jdf.queryExecution().executedPlan().toString()
