@@ -310,6 +310,17 @@ def test_language_model_counts_and_probabilities(docs):
     assert score(docs.limit(0)).collect() == []
 
 
+def test_language_model_trains_on_every_window(docs, monkeypatch):
+    dealt, keep = [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda table, purpose: dealt.append((purpose, keep(table, purpose))) or dealt[-1][1])
+    # made-up texts with more windows than one trainer takes
+    table = docs.sparkSession.range(40).select(F.col("id").alias("doc_id"), F.repeat(F.lit("one two three "), 200).alias("text"))
+    language_model.score_texts(table, F.lit(False), bpe.read_vocabulary(), steps=1, rounds=1)
+    tables = dict(dealt)
+    wanted = sum(-(-(len(r.ids) + 1) // language_model.SCORED) for r in tables["encoded-texts"].collect())
+    assert tables["training-windows"].count() == wanted > 4 * language_model.BATCH
+
+
 def test_language_model_learns_what_follows_what():
     follows = np.arange(400) % 40
     x, y = language_model.windows_of(follows, end=40, pad=41)
