@@ -51,10 +51,13 @@ def renormalize_archive(spark: SparkSession, warehouse: Warehouse, archived: Dat
     has changed no fact, and the next one does the whole repair.
     """
     columns = normalize.FACT_COLUMNS
+    n_rows = stored.count() + archived.count()
     stored = stored.select(*columns)
-    kept = stored.join(archived.select("table_name").distinct(), "table_name", "left_anti").select(*columns).distinct()
+    kept = (normalize.dealt(stored, n_rows, "table_name")
+            .join(archived.select("table_name").distinct(), "table_name", "left_anti").select(*columns).distinct())
     facts = kept.unionByName(normalize.normalize_cells(archived).select(*columns)).checkpoint(eager=True)
-    sides = (stored.withColumn("change", F.lit(-1)).unionByName(facts.withColumn("change", F.lit(1)))
+    both = stored.withColumn("change", F.lit(-1)).unionByName(facts.withColumn("change", F.lit(1)))
+    sides = (normalize.dealt(both, n_rows, "table_name")
              .groupBy(*columns).agg(F.sum("change").alias("change")).where("change <> 0"))
     changes = sides.groupBy("table_name").agg(F.sum(F.greatest(-F.col("change"), F.lit(0))).alias("rows_dropped"),
                                               F.sum(F.greatest("change", F.lit(0))).alias("rows_added"))
