@@ -51,3 +51,21 @@ def test_few_companies_have_few_peers(spark):
     assert peers.comparable_companies(none).isEmpty()
     one = spark.createDataFrame([(1, "INCOME STATEMENTS", YEARS[0], 12, "revenue", 1.0)], SHARES)
     assert peers.comparable_companies(one).isEmpty()
+
+
+def test_tasks_of_the_comparison_do_not_grow_with_the_companies(spark, monkeypatch):
+    monkeypatch.setattr(peers, "BLOCK", 8)
+    monkeypatch.setattr(peers, "AT_ONCE", 3)
+    dealt, plain = [], peers.dealt
+
+    def counted(rows, n_rows, *keys):
+        dealt.append((keys, n_rows >= rows.count()))
+        return plain(rows, n_rows, *keys)
+
+    monkeypatch.setattr(peers, "dealt", counted)
+    rows = [(cik, "INCOME STATEMENTS", YEARS[0], 12, line, share) for cik in range(30)
+            for line, share in (("revenue", 1.0), ("tax", cik / 4))]
+    got = {(r.cik, r.peer_cik): r.distance for r in peers.comparable_companies(spark.createDataFrame(rows, SHARES), 2).collect()}
+    assert dealt == [(("cik",), True), (("low", "high"), True), (("cik",), True)]
+    near = {c: sorted((p for p in range(30) if p != c), key=lambda p: (abs(p - c), p))[:2] for c in range(30)}
+    assert got == {(c, p): abs(p - c) / 4 for c, peers_of in near.items() for p in peers_of}
