@@ -321,6 +321,15 @@ def test_language_model_trains_on_every_window(docs, monkeypatch):
     assert tables["training-windows"].count() == wanted > 4 * language_model.BATCH
 
 
+@pytest.mark.parametrize("pad, size", [(65_535, 2), (65_536, 4)])
+def test_packed_windows_take_little_room_and_keep_every_id(pad, size):
+    rows = np.array([[0, 1, pad], [pad, 7, 300]]).astype(language_model._id_kind(pad))
+    packed = language_model._packed(rows).to_pylist()
+    assert [len(p) for p in packed] == [3 * size] * 2
+    assert [np.frombuffer(p, rows.dtype).tolist() for p in packed] == [[0, 1, pad], [pad, 7, 300]]
+    assert language_model._packed(rows[:0]).to_pylist() == []
+
+
 def test_language_model_learns_what_follows_what():
     follows = np.arange(400) % 40
     x, y = language_model.windows_of(follows, end=40, pad=41)
