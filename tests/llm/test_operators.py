@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 import zlib
@@ -15,8 +16,9 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from ledgerflow.llm import (bpe, components, language_model, mixing, neighbours, ngram_join, passages, quality,
-                            secrets, sharding, toxicity)
+                            secrets, sharding, storage, toxicity)
 from ledgerflow.llm.text import word_count
+from ledgerflow.session import new_run_dir
 
 WORDS = re.compile(r"[^\x20\x09-\x0D]+")
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, shard int"
@@ -250,6 +252,14 @@ def test_a_seed_of_many_documents_is_matched_across_tasks(spark):
     assert {d for d, _ in want} == {d for d, _ in got}
 
 
+def test_passages_leave_only_their_chains_on_disk(spark, docs, monkeypatch):
+    made = []
+    monkeypatch.setattr(storage, "new_run_dir", lambda *a: made.append(new_run_dir(*a)) or made[-1])
+    assert passages.repeated_passages(docs).count()
+    left = [p for p in made if os.path.exists(p.removeprefix("file:"))]
+    assert len(made) == 3 and len(left) == 1 and "/chains-" in left[0]
+
+
 def test_no_passages_in_an_empty_table(spark):
     assert passages.repeated_passages(spark.createDataFrame([], "doc_id long, text string")).collect() == []
 
