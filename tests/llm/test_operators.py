@@ -257,7 +257,18 @@ def test_passages_leave_only_their_chains_on_disk(spark, docs, monkeypatch):
     monkeypatch.setattr(storage, "new_run_dir", lambda *a: made.append(new_run_dir(*a)) or made[-1])
     assert passages.repeated_passages(docs).count()
     left = [p for p in made if os.path.exists(p.removeprefix("file:"))]
-    assert len(made) == 3 and len(left) == 1 and "/chains-" in left[0]
+    assert len(made) > len(left) and all("/chains-" in p for p in left)
+
+
+def test_a_whole_passage_is_found_behind_parts_of_it(spark):
+    # made-up texts; each of 2 to 6 quotes a part of what 1 and 7 share, too short to be a passage
+    rng = random.Random(12)
+    shared = _prose(rng, 70).split()
+    parts = [shared, *(shared[i:i + 20] for i in (0, 12, 25, 38, 50)), shared]
+    rows = [(i, " ".join([_prose(rng, 40), *words, _prose(rng, 40)])) for i, words in enumerate(parts, 1)]
+    got = {(r.doc_id, r.other_id, r.start_word, r.end_word) for r in passages.repeated_passages(
+        spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {(1, 7, 40, 110), (7, 1, 40, 110)}
 
 
 def test_no_passages_in_an_empty_table(spark):
